@@ -86,7 +86,7 @@ def parse_dmy(c: Column, pivot_year: int = 50) -> Column:
     yy = F.regexp_extract(c, pattern, 3).cast("int")
     year = F.when(yy < pivot_year, yy + 2000).otherwise(yy + 1900)
     text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(matched, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(matched, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def month_start(c: Column) -> Column:

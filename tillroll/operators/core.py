@@ -101,26 +101,33 @@ def right_closed_bands(value: Column, width: int) -> tuple[Column, Column, Colum
     return band, start, end
 
 
-def before_after(df: DataFrame, position: Column, pivot, n_before: int, n_after: int,
-                 measure: str, by: Sequence[str] = (), step: int = 1) -> DataFrame:
-    """Totals in ``[pivot - n*step, pivot)`` and ``[pivot, pivot + n*step)``.
-
-    Both windows come from one pass with two conditional sums; ``position``
-    may be a date (``step`` = 7 days for weeks) or a week number.
-    Output: ``by`` columns, sales_before, sales_after, change, change_rate.
+def before_after(df: DataFrame, position: Column, pivot, windows: Sequence[int], measure: str,
+                 by: Sequence[str] = (), step: int = 1) -> DataFrame:
+    """Totals in ``[pivot - n*step, pivot)`` and ``[pivot, pivot + n*step)`` for each n.
+
+    All windows come from one pass over ``df``: two conditional sums per
+    window size in a single aggregate, then one output row per window size
+    (column ``n``).  ``position`` may be a date (``step`` = 7 days for weeks)
+    or a week number with ``step`` = 1.  Output: n, ``by`` columns,
+    sales_before, sales_after, change, change_rate (2 dp, NULL when nothing
+    was sold before).
     """
-    if hasattr(pivot, "isoformat"):
-        lo = F.date_sub(F.lit(pivot), n_before * step)
-        hi = F.date_add(F.lit(pivot), n_after * step)
-        p = F.lit(pivot)
-    else:
-        lo, p, hi = F.lit(pivot - n_before * step), F.lit(pivot), F.lit(pivot + n_after * step)
-    before = F.when((position >= lo) & (position < p), F.col(measure))
-    after = F.when((position >= p) & (position < hi), F.col(measure))
-    agg = [F.coalesce(F.sum(before), F.lit(0)).cast("bigint").alias("sales_before"),
-           F.coalesce(F.sum(after), F.lit(0)).cast("bigint").alias("sales_after")]
-    grouped = df.groupBy(*by).agg(*agg) if by else df.agg(*agg)
-    return (grouped
+    is_date = hasattr(pivot, "isoformat")
+    p = F.lit(pivot)
+    aggs = []
+    for n in windows:
+        lo = F.date_sub(p, n * step) if is_date else F.lit(pivot - n * step)
+        hi = F.date_add(p, n * step) if is_date else F.lit(pivot + n * step)
+        aggs.append(F.coalesce(F.sum(F.when((position >= lo) & (position < p), F.col(measure))), F.lit(0))
+                    .cast("bigint").alias(f"b{n}"))
+        aggs.append(F.coalesce(F.sum(F.when((position >= p) & (position < hi), F.col(measure))), F.lit(0))
+                    .cast("bigint").alias(f"a{n}"))
+    grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    per_n = F.explode(F.array(*[
+        F.struct(F.lit(n).cast("int").alias("n"), F.col(f"b{n}").alias("sales_before"),
+                 F.col(f"a{n}").alias("sales_after")) for n in windows]))
+    out = grouped.select(*by, per_n.alias("w")).select("w.n", *by, "w.sales_before", "w.sales_after")
+    return (out
             .withColumn("change", F.col("sales_after") - F.col("sales_before"))
             .withColumn("change_rate", round_ratio(F.col("change"), F.col("sales_before"))))
 
