@@ -99,6 +99,11 @@ def weekday_name(c: Column) -> Column:
     return F.date_format(c, "EEEE")
 
 
+def hour_of(c: Column) -> Column:
+    """Hour of the day (0-23) as an int."""
+    return F.hour(c).cast("int")
+
+
 def minutes_crossed(start: Column, end: Column) -> Column:
     """Minute boundaries crossed between two timestamps (both truncated first)."""
     return F.timestamp_diff("MINUTE", F.date_trunc("minute", start), F.date_trunc("minute", end))
