@@ -171,20 +171,21 @@ FROM page_hierarchy p LEFT JOIN e USING (page_id) WHERE p.product_id IS NOT NULL
 # ---------------------------------------------------------------- visit summary
 
 
-def visit_summary_of(events: DataFrame, pages: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per visit from repeat-free events.
+VISIT_COLUMNS = ["visit_id", "user_id", "visit_start_time", "page_views", "cart_adds", "purchase",
+                 "impressions", "clicks", "cart_products"]
 
-    A single aggregate by visit gives the counts, the start time, the
-    visit's smallest cookie and the cart list (ordered by sequence number,
-    then time, then page name); the user comes from a join at visit grain
-    with the cookie's smallest user.  The page dimension is fixed-size and
-    broadcast.
+
+def visit_aggregate(events: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per-visit counts, start time, smallest cookie and sorted cart items.
+
+    One aggregate by visit; the page dimension is fixed-size and broadcast.
+    Works on a static or a streaming DataFrame.
     """
     names = F.broadcast(product_pages(pages).select("page_id", F.col("page_name").alias("__product")))
     tagged = events.join(names, "page_id", "left")
     cart_item = F.when((F.col("event_type") == CART_ADD) & F.col("__product").isNotNull(),
                        F.struct("sequence_number", "event_time", "__product"))
-    per = tagged.groupBy("visit_id").agg(
+    return tagged.groupBy("visit_id").agg(
         F.min("cookie_id").alias("cookie_id"),
         F.min("event_time").alias("visit_start_time"),
         F.count_if(F.col("event_type") == VIEW).alias("page_views"),
@@ -192,12 +193,26 @@ def visit_summary_of(events: DataFrame, pages: DataFrame, users: DataFrame) -> D
         F.max(F.when(F.col("event_type") == PURCHASE, 1).otherwise(0)).cast("int").alias("purchase"),
         F.count_if(F.col("event_type") == AD_IMPRESSION).alias("impressions"),
         F.count_if(F.col("event_type") == AD_CLICK).alias("clicks"),
-        F.array_sort(F.collect_list(cart_item)).alias("__cart"))
-    cart = F.nullif(F.array_join(F.transform("__cart", lambda x: x["__product"]), ", "), F.lit(""))
+        F.collect_list(cart_item).alias("__cart"))
+
+
+def attach_users(per_visit: DataFrame, users: DataFrame) -> DataFrame:
+    """Finish visit rows: the cookie's smallest user and the ordered cart text."""
+    cart = F.nullif(F.array_join(F.transform(F.array_sort("__cart"), lambda x: x["__product"]), ", "), F.lit(""))
     owners = users.filter(F.col("cookie_id").isNotNull()).groupBy("cookie_id").agg(F.min("user_id").alias("user_id"))
-    return per.join(owners, "cookie_id", "left").select(
-        "visit_id", "user_id", "visit_start_time", "page_views", "cart_adds", "purchase",
-        "impressions", "clicks", cart.alias("cart_products"))
+    return (per_visit.join(owners, "cookie_id", "left")
+            .withColumn("cart_products", cart).select(*VISIT_COLUMNS))
+
+
+def visit_summary_of(events: DataFrame, pages: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per visit from repeat-free events.
+
+    A single aggregate by visit gives the counts, the start time, the
+    visit's smallest cookie and the cart list (ordered by sequence number,
+    then time, then page name); the user comes from a join at visit grain
+    with the cookie's smallest user.
+    """
+    return attach_users(visit_aggregate(events, pages), users)
 
 
 def visit_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
