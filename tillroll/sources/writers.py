@@ -10,8 +10,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
     Overwrite mode makes the job idempotent: a job stopped half way and run
     again leaves exactly one copy of every row.  Partition columns let later
-    readers prune whole folders (for example by day or year).
+    readers prune whole folders (for example by day or year).  Rows are
+    rebalanced by the partition columns first, so each folder gets a few
+    files rather than one per task; adaptive execution splits a folder
+    that holds a large share of the rows across several tasks.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
