@@ -27,9 +27,12 @@ def parse_id_list(c: Column) -> Column:
     """Comma-separated integer ids to ``array<bigint>`` in written order.
 
     Missing text gives an empty list; blank or non-integer tokens are dropped.
+    Tokens are matched against a digit pattern before casting, so text such
+    as 'null' never reaches a failing cast (which is slow under ANSI mode).
     """
-    tokens = F.split(F.coalesce(c, F.lit("")), ",")
-    ids = F.transform(tokens, lambda t: F.trim(t).try_cast("bigint"))
+    tokens = F.transform(F.split(F.coalesce(c, F.lit("")), ","), lambda t: F.trim(t))
+    numeric = F.filter(tokens, lambda t: t.rlike(r"^[+-]?[0-9]{1,19}$"))
+    ids = F.transform(numeric, lambda t: t.try_cast("bigint"))
     return F.filter(ids, lambda x: x.isNotNull())
 
 

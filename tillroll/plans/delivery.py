@@ -434,20 +434,30 @@ FROM lines l LEFT JOIN recipes r USING (pizza_id)
 """
 
 
-def ingredient_counts(lines: DataFrame, recipes: DataFrame) -> DataFrame:
-    """Per line, the (topping_id, count) list: recipe minus exclusions, plus extras.
+def ingredient_ids(lines: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Per line, ``all_ids``: recipe toppings minus exclusions, then the extras.
 
-    Array expressions on each line's short lists; no shuffle beyond the
-    broadcast of the fixed recipe table.
+    Array expressions on each line's short lists; the only join is with the
+    broadcast fixed recipe table.
     """
     joined = lines.join(recipes.select("pizza_id", "topping_ids"), "pizza_id", "left")
     kept = F.filter(F.coalesce(F.col("topping_ids"), F.array().cast("array<bigint>")),
                     lambda t: ~F.array_contains(F.col("exclusions"), t))
-    all_ids = F.concat(kept, F.col("extras"))
+    return joined.withColumn("all_ids", F.concat(kept, F.col("extras")))
+
+
+def ingredient_counts(lines: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Per line, the (topping_id, count) list in id order.
+
+    A count is the list length minus its length without that id, so each
+    distinct id costs one native pass over the short list.
+    """
+    rows = ingredient_ids(lines, recipes)
+    all_ids = F.col("all_ids")
     counted = F.transform(F.array_sort(F.array_distinct(all_ids)),
                           lambda t: F.struct(t.alias("topping_id"),
-                                             F.size(F.filter(all_ids, lambda x: x == t)).alias("n")))
-    return joined.withColumn("ingredients", counted)
+                                             (F.size(all_ids) - F.size(F.array_remove(all_ids, t))).alias("n")))
+    return rows.withColumn("ingredients", counted)
 
 
 def ingredient_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -482,9 +492,9 @@ FROM cnt
 
 def ingredient_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Total quantity of each topping used in delivered pizzas."""
-    rows = ingredient_counts(_delivered(spark, sf_dir), _recipes(spark, sf_dir))
-    used = rows.select(F.explode("ingredients").alias("s")).select("s.topping_id", "s.n")
-    return used.groupBy("topping_id").agg(F.sum("n").cast("bigint").alias("times_used"))
+    rows = ingredient_ids(_delivered(spark, sf_dir), _recipes(spark, sf_dir))
+    used = rows.select(F.explode("all_ids").alias("topping_id"))
+    return used.groupBy("topping_id").agg(F.count(F.lit(1)).alias("times_used"))
 
 
 INGREDIENT_USAGE_SQL = _CLEAN_SQL + _ingredients_sql("dlines") + """

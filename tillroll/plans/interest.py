@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import month_start, round_half_up, round_ratio
 from tillroll.functions.sqltext import ratio_sql, round_sql
-from tillroll.operators.core import first_by_order, ranked_top
+from tillroll.operators.core import ranked_top
 from tillroll.session import output_dir
 from tillroll.sources.tables import read_table
 from tillroll.sources.writers import read_written, write_table
@@ -414,8 +414,8 @@ def rolling_leader(spark: SparkSession, sf_dir: str, first: dt.date = dt.date(20
     applied afterwards; the series holds one row per month.
     """
     metrics = _metrics(spark, sf_dir)
-    leaders = first_by_order(avg_composition(metrics), ["month_year"],
-                             [F.desc("avg_com"), F.asc("interest_id")])
+    best = F.max_by(F.struct("interest_id", "avg_com"), F.struct(F.col("avg_com"), -F.col("interest_id")))
+    leaders = avg_composition(metrics).groupBy("month_year").agg(best.alias("b")).select("month_year", "b.*")
     months = metrics.filter(F.col("month_year").isNotNull()).select("month_year").distinct()
     series = months.join(leaders.select("month_year", "interest_id", F.col("avg_com").alias("max_avg")),
                          "month_year", "left")
