@@ -31,6 +31,8 @@ CASES = [
     (delivery.net_profit, delivery.NET_PROFIT_SQL),
     (delivery.weekly_signups, delivery.WEEKLY_SIGNUPS_SQL),
     (delivery.refresh, delivery.REFRESH_SQL),
+    (delivery.order_volume, delivery.ORDER_VOLUME_SQL),
+    (delivery.duration_range, delivery.DURATION_RANGE_SQL),
 ]
 
 

@@ -28,6 +28,7 @@ CASES = [
     (interest.top10_average, interest.TOP10_AVERAGE_SQL),
     (interest.rolling_leader, interest.ROLLING_LEADER_SQL),
     (interest.audit, interest.AUDIT_SQL),
+    (interest.map_count, interest.MAP_COUNT_SQL),
 ]
 
 

@@ -150,3 +150,23 @@ def dense_month_series(df: DataFrame, key: str, month: str, value: str) -> DataF
         key,
         F.col("__m").alias(month),
         F.when(F.col("__i") == 0, F.col(value)).otherwise(F.lit(0)).cast("bigint").alias(value))
+
+
+def flatten_hierarchy(nodes: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Adjacency list (id, parent_id, level_name) to one wide row per leaf.
+
+    ``levels`` names the levels from the leaf upwards, e.g.
+    ``["product", "segment", "category"]``; the output has ``<level>_id`` and
+    ``<level>_name`` for each.  One join per level, each on the parent id;
+    the upper levels are small and Spark broadcasts them when their size
+    allows.
+    """
+    leaf, *uppers = levels
+    flat = nodes.select(F.col("id").alias(f"{leaf}_id"), F.col("level_name").alias(f"{leaf}_name"),
+                        F.col("parent_id").alias("__parent"))
+    for level in uppers:
+        parent = nodes.select(F.col("id").alias(f"{level}_id"), F.col("level_name").alias(f"{level}_name"),
+                              F.col("parent_id").alias("__next"))
+        flat = (flat.join(parent, flat["__parent"] == parent[f"{level}_id"], "inner")
+                .drop("__parent").withColumnRenamed("__next", "__parent"))
+    return flat.drop("__parent")

@@ -610,3 +610,32 @@ def store_ratings(spark: SparkSession, ratings: DataFrame, trips: DataFrame, pat
              .dropDuplicates(["order_id"])
              .select("order_id", F.col("rating").cast("int").alias("rating")))
     return read_written(spark, write_table(valid, path))
+
+
+def order_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pizzas ordered, distinct orders, and the largest delivered order's size."""
+    lines = _lines(spark, sf_dir)
+    biggest = (delivered_lines(lines, _trips(spark, sf_dir)).groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+               .agg(F.max("n")).scalar())
+    return lines.agg(F.count(F.lit(1)).alias("pizzas"), F.count_distinct("order_id").alias("orders"),
+                     biggest.alias("max_pizzas"))
+
+
+ORDER_VOLUME_SQL = _CLEAN_SQL + """
+SELECT count(*) AS pizzas, count(DISTINCT order_id) AS orders,
+       (SELECT max(n) FROM (SELECT order_id, count(*) AS n FROM dlines GROUP BY 1)) AS max_pizzas
+FROM lines
+"""
+
+
+def duration_range(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Longest, shortest and range of delivered trip durations in minutes."""
+    trips = delivered_trips(_trips(spark, sf_dir))
+    out = trips.agg(F.max("duration_min").alias("longest"), F.min("duration_min").alias("shortest"))
+    return out.withColumn("duration_range", F.col("longest") - F.col("shortest"))
+
+
+DURATION_RANGE_SQL = _CLEAN_SQL + """
+SELECT max(duration_min) AS longest, min(duration_min) AS shortest, max(duration_min) - min(duration_min) AS duration_range
+FROM dtrips
+"""

@@ -492,3 +492,19 @@ UNION ALL SELECT 'sparse_ids', (SELECT count(*) FROM ids WHERE sparse)
 UNION ALL SELECT 'duplicate_rows', (SELECT count(*) FROM interest_metrics)
                                     - (SELECT count(*) FROM (SELECT DISTINCT * FROM interest_metrics))
 """
+
+
+def map_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Entries in the interest map, and how many of them have metric rows."""
+    names = read_table(spark, sf_dir, "interest_map")
+    used = _metrics(spark, sf_dir).select("interest_id").filter(F.col("interest_id").isNotNull()).distinct()
+    with_rows = names.join(used, names["id"] == used["interest_id"], "left_semi")
+    return names.agg(F.count(F.lit(1)).alias("ids")).withColumn(
+        "with_metrics", with_rows.agg(F.count(F.lit(1))).scalar())
+
+
+MAP_COUNT_SQL = """
+SELECT count(*) AS ids,
+       (SELECT count(*) FROM interest_map WHERE id IN (SELECT interest_id FROM interest_metrics)) AS with_metrics
+FROM interest_map
+"""

@@ -90,3 +90,10 @@ def pre_member_spend(sales: DataFrame, menu: DataFrame, members: DataFrame) -> D
     counted = rows.filter(F.col("join_date").isNull() | (F.col("order_date") < F.col("join_date")))
     return counted.groupBy("customer_id").agg(F.count(F.lit(1)).alias("total_items"),
                                               F.sum("price").cast("bigint").alias("total_spent"))
+
+
+def top_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """The most purchased product overall (ties by smaller product id)."""
+    counts = purchases(sales, menu).groupBy("product_id").agg(
+        F.min("product_name").alias("product_name"), F.count(F.lit(1)).alias("amount"))
+    return counts.orderBy(F.desc("amount"), "product_id").limit(1)
