@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.exprs import month_start, round_ratio
 from tillroll.functions.sqltext import ratio_sql
 from tillroll.operators.core import dense_month_series, percentiles
+from tillroll.operators.shape import crosstab
 from tillroll.session import output_dir
 from tillroll.sources.tables import read_table
 from tillroll.sources.writers import read_written, write_table
@@ -174,10 +175,9 @@ SELECT avg(n)::DOUBLE AS avg_count, avg(m)::DOUBLE AS avg_amount FROM c
 def active_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per month, customers with over one deposit and a purchase or withdrawal."""
     txns = read_table(spark, sf_dir, "customer_transactions")
-    per = txns.groupBy("customer_id", month_start(F.col("txn_date")).alias("month")).agg(
-        F.count_if(_type() == "deposit").alias("dep"),
-        F.count_if(_type() == "purchase").alias("pur"),
-        F.count_if(_type() == "withdrawal").alias("wd"))
+    monthly = txns.withColumn("month", month_start(F.col("txn_date")))
+    per = crosstab(monthly, ["customer_id", "month"], {
+        "dep": _type() == "deposit", "pur": _type() == "purchase", "wd": _type() == "withdrawal"})
     active = (F.col("dep") > 1) & ((F.col("pur") >= 1) | (F.col("wd") >= 1))
     return per.groupBy("month").agg(F.count_if(active).alias("customers"))
 

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import (
-    clean_text, hour_of, is_missing, leading_number, minutes_crossed, parse_id_list, round_half_up,
+    hour_of, leading_number, minutes_crossed, parse_id_list, round_half_up,
     round_ratio, weekday_name,
 )
 from tillroll.functions.sqltext import ratio_sql, round_sql
+from tillroll.operators.shape import normalize_nulls, time_buckets
 from tillroll.session import output_dir
 from tillroll.sources.tables import read_table
 from tillroll.sources.writers import read_written, write_table
@@ -64,16 +65,17 @@ def split_trips(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     pickup time.
     """
     distinct = raw.dropDuplicates()
-    pickup = F.try_to_timestamp(clean_text(F.col("pickup_time")), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
-    cancelled = ~is_missing(F.col("cancellation"))
-    typed = distinct.select(
+    text = ["pickup_time", "distance", "duration", "cancellation"]
+    cleaned = normalize_nulls(distinct.select("*", *[F.col(c).alias(f"__raw_{c}") for c in raw.columns]), text)
+    pickup = F.try_to_timestamp(F.col("pickup_time"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    typed = cleaned.select(
         "order_id", "runner_id",
         pickup.alias("pickup_time"),
-        leading_number(clean_text(F.col("distance"))).alias("distance_km"),
-        leading_number(clean_text(F.col("duration")), integer=True).alias("duration_min"),
-        clean_text(F.col("cancellation")).alias("cancellation"),
-        cancelled.alias("cancelled"),
-        *[F.col(c).alias(f"__raw_{c}") for c in raw.columns])
+        leading_number(F.col("distance")).alias("distance_km"),
+        leading_number(F.col("duration"), integer=True).alias("duration_min"),
+        "cancellation",
+        F.col("cancellation").isNotNull().alias("cancelled"),
+        *[f"__raw_{c}" for c in raw.columns])
     bad = (F.col("order_id").isNull() | F.col("runner_id").isNull()
            | (~F.col("cancelled") & F.col("pickup_time").isNull()))
     trips = typed.filter(~bad).select(*TRIP_COLUMNS)
@@ -557,9 +559,7 @@ def weekly_signups(spark: SparkSession, sf_dir: str, start: dt.date = dt.date(20
     times = (read_table(spark, sf_dir, "customer_orders").groupBy("order_id")
              .agg(F.min("order_time").alias("order_time")))
     first = trips.join(times, "order_id").groupBy("runner_id").agg(F.min("order_time").alias("signed_up"))
-    k = F.floor(F.datediff(F.col("signed_up").cast("date"), F.lit(start)) / 7).cast("int")
-    return (first.groupBy(F.date_add(F.lit(start), k * 7).alias("week_start"))
-            .agg(F.count(F.lit(1)).alias("runners")))
+    return time_buckets(first, "signed_up", start, 7, out="week_start", count_col="runners")
 
 
 WEEKLY_SIGNUPS_SQL = _CLEAN_SQL + """,

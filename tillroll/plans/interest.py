@@ -321,11 +321,12 @@ FROM vr LEFT JOIN names n USING (interest_id) WHERE position <= 5
 def volatile_extremes(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
     """Rows at the lowest and highest percentile ranking of the k most volatile interests."""
     metrics = _metrics(spark, sf_dir)
+    dated = pruned_rows(metrics).filter(F.col("month_year").isNotNull())
     chosen = _volatile(metrics, k).select("interest_id")
-    dated = pruned_rows(metrics).filter(F.col("month_year").isNotNull()).join(chosen, "interest_id", "left_semi")
-    w = Window.partitionBy("interest_id")
-    marked = (dated.withColumn("lo", F.min("percentile_ranking").over(w))
-              .withColumn("hi", F.max("percentile_ranking").over(w)))
+    # The k chosen ids with their extremes: at most k rows, so broadcasting them is safe.
+    bounds = (dated.join(chosen, "interest_id", "left_semi").groupBy("interest_id")
+              .agg(F.min("percentile_ranking").alias("lo"), F.max("percentile_ranking").alias("hi")))
+    marked = dated.join(F.broadcast(bounds), "interest_id")
     kinds = F.filter(F.array(F.when(F.col("percentile_ranking") == F.col("lo"), F.lit("min")),
                              F.when(F.col("percentile_ranking") == F.col("hi"), F.lit("max"))),
                      lambda x: x.isNotNull())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import month_start, round_ratio
 from tillroll.functions.sqltext import ratio_sql
-from tillroll.operators.core import latest_at, next_in_sequence, right_closed_bands
+from tillroll.operators.core import latest_at, right_closed_bands
 from tillroll.session import output_dir
 from tillroll.sources.tables import read_table
 from tillroll.sources.writers import read_written, write_table
