@@ -21,6 +21,7 @@ CASES = [
     (subs.days_to_annual_bands, subs.DAYS_TO_ANNUAL_BANDS_SQL),
     (subs.downgrades, subs.DOWNGRADES_SQL),
     (subs.transitions, subs.TRANSITIONS_SQL),
+    (subs.payments, subs.PAYMENTS_SQL),
 ]
 
 

@@ -27,6 +27,7 @@ CASES = [
     (web.view_to_cart, web.VIEW_TO_CART_SQL),
     (web.cart_to_purchase, web.CART_TO_PURCHASE_SQL),
     (web.ingest_events, web.INGEST_EVENTS_SQL),
+    (web.nightly_refresh, web.NIGHTLY_REFRESH_SQL),
 ]
 
 

@@ -35,8 +35,9 @@ def segment_totals(lines: DataFrame) -> DataFrame:
 def penetration(lines: DataFrame) -> DataFrame:
     """Share of all transactions holding each product (2 dp)."""
     total = lines.agg(F.count_distinct("txn_id")).scalar()
-    per = lines.groupBy("prod_id").agg(F.min("product_name").alias("product_name"),
-                                       F.count_distinct("txn_id").alias("product_txns"))
+    pairs = lines.groupBy("prod_id", "txn_id").agg(F.min("product_name").alias("product_name"))
+    per = pairs.groupBy("prod_id").agg(F.min("product_name").alias("product_name"),
+                                       F.count(F.lit(1)).alias("product_txns"))
     return per.select("prod_id", "product_name", "product_txns", total.alias("total_txns"),
                       round_ratio(F.col("product_txns"), total).alias("penetration"))
 

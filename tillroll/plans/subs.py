@@ -336,3 +336,29 @@ def payments(spark: SparkSession, sf_dir: str, year: int = 2020) -> DataFrame:
         "customer_id", "plan_id", plan_name().alias("plan_name"), "payment_date",
         amount.cast("decimal(10,2)").alias("amount"),
         F.row_number().over(w).cast("int").alias("payment_order"))
+
+
+PAYMENTS_SQL = _HISTORY_SQL + """,
+b AS (SELECT customer_id, plan_id, start_date,
+             least(coalesce(end_date - 1, DATE '2020-12-31'), DATE '2020-12-31') AS last_day,
+             CASE WHEN plan_id = 3 THEN 12 ELSE 1 END AS step
+      FROM h WHERE plan_id IN (1, 2, 3)),
+s AS (SELECT customer_id, plan_id, start_date, last_day, step,
+             unnest(range(0, datediff('month', start_date, last_day) + 2)) AS i
+      FROM b WHERE start_date <= last_day),
+d AS (SELECT customer_id, plan_id, start_date, (start_date + to_months((i * step)::INT))::DATE AS payment_date
+      FROM s WHERE (start_date + to_months((i * step)::INT))::DATE <= last_day),
+y AS (SELECT *, lag(plan_id) OVER w AS prev_plan, lag(payment_date) OVER w AS prev_date,
+             (row_number() OVER w)::INT AS payment_order
+      FROM d WHERE payment_date >= DATE '2020-01-01'
+      WINDOW w AS (PARTITION BY customer_id ORDER BY payment_date, plan_id))
+SELECT customer_id, plan_id,
+       CASE plan_id WHEN 1 THEN 'basic monthly' WHEN 2 THEN 'pro monthly' WHEN 3 THEN 'pro annual' END AS plan_name,
+       payment_date,
+       (CASE WHEN prev_plan = 1 AND plan_id IN (2, 3) AND payment_date = start_date
+                  AND prev_date > (payment_date - INTERVAL 1 MONTH)::DATE
+             THEN (CASE plan_id WHEN 2 THEN 19.90 ELSE 199.00 END) - 9.90
+             ELSE CASE plan_id WHEN 1 THEN 9.90 WHEN 2 THEN 19.90 ELSE 199.00 END END)::DECIMAL(10,2) AS amount,
+       payment_order
+FROM y
+"""

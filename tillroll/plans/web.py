@@ -449,3 +449,19 @@ def distinct_cookies_approx(spark: SparkSession, sf_dir: str, rsd: float = 0.01)
     return events.groupBy(month_start(F.col("event_time")).alias("month")).agg(
         F.approx_count_distinct("cookie_id", rsd).alias("cookies"),
         F.approx_count_distinct("visit_id", rsd).alias("visits"))
+
+
+NIGHTLY_REFRESH_SQL = """
+WITH chk AS (
+  SELECT *, coalesce(visit_id IS NOT NULL AND cookie_id IS NOT NULL AND event_time IS NOT NULL
+                     AND sequence_number IS NOT NULL AND event_type IN (1, 2, 3, 4, 5)
+                     AND page_id IN (SELECT page_id FROM page_hierarchy), false) AS ok
+  FROM page_events),
+valid AS (SELECT DISTINCT visit_id, cookie_id, page_id, event_type, sequence_number, event_time FROM chk WHERE ok)
+SELECT 'events' AS output, (SELECT count(*) FROM valid) AS row_count
+UNION ALL SELECT 'quarantine', (SELECT count(*) FROM chk WHERE NOT ok)
+UNION ALL SELECT 'visits', (SELECT count(DISTINCT visit_id) FROM valid)
+UNION ALL SELECT 'product_funnel', (SELECT count(*) FROM page_hierarchy WHERE product_id IS NOT NULL)
+UNION ALL SELECT 'category_funnel',
+          (SELECT count(*) FROM (SELECT DISTINCT product_category FROM page_hierarchy WHERE product_id IS NOT NULL))
+"""
