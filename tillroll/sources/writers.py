@@ -30,3 +30,19 @@ def read_written(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def append_table(spark: SparkSession, df: DataFrame, path: str, schema: str) -> str:
+    """Append ``df`` to the table at ``path``, cast to the table's declared ``schema``.
+
+    Columns are matched by name and cast with ``try_cast`` (a value that does
+    not fit becomes NULL instead of failing the job); columns the input lacks
+    are filled with NULL.  Appending is not idempotent: callers that may
+    rerun should write a whole partition with :func:`write_table` instead.
+    """
+    from pyspark.sql import functions as F
+    target = spark.createDataFrame([], schema).schema
+    cols = [(F.col(f.name).try_cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType))
+            .alias(f.name) for f in target.fields]
+    df.select(*cols).write.mode("append").parquet(path)
+    return path
