@@ -20,6 +20,7 @@ from tillroll.functions.exprs import (
     round_ratio, weekday_name,
 )
 from tillroll.functions.sqltext import ratio_sql, round_sql
+from tillroll.operators.sequence import sequence_within
 from tillroll.operators.shape import normalize_nulls, time_buckets
 from tillroll.session import output_dir
 from tillroll.sources.tables import read_table
@@ -35,26 +36,43 @@ TRIP_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance_km", "duration
 # ---------------------------------------------------------------- cleaning
 
 
+LINE_ORDER = ["pizza_id", "exclusions", "extras", "order_time", "customer_id"]
+
+
+def typed_lines(raw: DataFrame) -> DataFrame:
+    """Order lines with exclusion and extra lists parsed (one row per input row)."""
+    return raw.select(
+        "order_id", "customer_id", "pizza_id",
+        parse_id_list(F.col("exclusions")).alias("exclusions"),
+        parse_id_list(F.col("extras")).alias("extras"), "order_time")
+
+
 def clean_lines(raw: DataFrame) -> DataFrame:
-    """Typed order lines: id lists parsed, each line numbered within its order.
+    """Typed order lines, each numbered within its order (line_no 1..n).
 
-    Line numbers follow a sort on all columns, so identical lines stay
-    separate rows and the numbering does not depend on partitioning.
+    Numbering follows a sort on all raw columns, so identical lines stay
+    separate rows and the result does not depend on partitioning; it is
+    computed on range partitions, so a very large order is split across tasks.
     """
-    w = Window.partitionBy("order_id").orderBy("pizza_id", "exclusions", "extras", "order_time", "customer_id")
-    return raw.select(
-        "order_id", F.row_number().over(w).cast("int").alias("line_no"), "customer_id", "pizza_id",
+    numbered = sequence_within(raw, "order_id", LINE_ORDER, seq_col="line_no")
+    return numbered.select(
+        "order_id", F.col("line_no").cast("int").alias("line_no"), "customer_id", "pizza_id",
         parse_id_list(F.col("exclusions")).alias("exclusions"),
         parse_id_list(F.col("extras")).alias("extras"), "order_time")
 
 
 def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Typed lines without numbering, for analyses that do not report line_no."""
+    return typed_lines(read_table(spark, sf_dir, "customer_orders"))
+
+
+def _numbered_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return clean_lines(read_table(spark, sf_dir, "customer_orders"))
 
 
 def clean_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write and return the typed order lines."""
-    path = write_table(_lines(spark, sf_dir), output_dir(spark, sf_dir, "delivery_order_lines"))
+    path = write_table(_numbered_lines(spark, sf_dir), output_dir(spark, sf_dir, "delivery_order_lines"))
     return read_written(spark, path).select(*LINE_COLUMNS)
 
 
@@ -417,7 +435,8 @@ def _id_text(ids: Column) -> Column:
 
 def order_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A readable label per order line: name, then excluded and extra ids."""
-    lines = _lines(spark, sf_dir).join(_recipes(spark, sf_dir).select("pizza_id", "pizza_name"), "pizza_id", "left")
+    lines = _numbered_lines(spark, sf_dir).join(_recipes(spark, sf_dir).select("pizza_id", "pizza_name"),
+                                                "pizza_id", "left")
     label = F.concat(
         F.col("pizza_name"),
         F.when(F.size("exclusions") > 0, F.concat(F.lit(" - Exclude "), _id_text(F.col("exclusions")))).otherwise(""),
@@ -464,7 +483,7 @@ def ingredient_counts(lines: DataFrame, recipes: DataFrame) -> DataFrame:
 
 def ingredient_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per order line, the ingredient list in id order, doubled toppings as '2x'."""
-    rows = ingredient_counts(_lines(spark, sf_dir), _recipes(spark, sf_dir))
+    rows = ingredient_counts(_numbered_lines(spark, sf_dir), _recipes(spark, sf_dir))
     text = F.array_join(F.transform("ingredients", lambda s: F.when(
         s["n"] > 1, F.concat(s["n"].cast("string"), F.lit("x"), s["topping_id"].cast("string")))
         .otherwise(s["topping_id"].cast("string"))), ", ")
@@ -576,7 +595,8 @@ def refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each write overwrites its own table, so rerunning after a stop gives the
     same tables.  Returns one row count per written table.
     """
-    lines = read_written(spark, write_table(_lines(spark, sf_dir), output_dir(spark, sf_dir, "delivery_order_lines")))
+    lines = read_written(spark, write_table(_numbered_lines(spark, sf_dir),
+                                            output_dir(spark, sf_dir, "delivery_order_lines")))
     trips_df, bad = split_trips(read_table(spark, sf_dir, "runner_orders"))
     bad = read_written(spark, write_table(bad, output_dir(spark, sf_dir, "delivery_trip_quarantine")))
     trips = read_written(spark, write_table(trips_df, output_dir(spark, sf_dir, "delivery_trips")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.exprs import month_start, round_ratio
 from tillroll.functions.sqltext import ratio_sql
 from tillroll.operators.core import latest_at, right_closed_bands
+from tillroll.operators.sequence import sequence_within
 from tillroll.session import output_dir
 from tillroll.sources.tables import read_table
 from tillroll.sources.writers import read_written, write_table
@@ -62,14 +63,14 @@ def split_valid(subs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def history(subs: DataFrame) -> DataFrame:
     """Validity periods: seq, start_date, end_date (next row's start), is_current.
 
-    One window per customer ordered by (start_date, plan_id).
+    Rows are ordered by (start_date, plan_id) within each customer.  The
+    sequence is computed on range partitions of (customer, date), so a
+    customer with a very long history is split across tasks.
     """
     valid, _ = split_valid(subs)
-    w = Window.partitionBy("customer_id").orderBy("start_date", "plan_id")
-    return (valid
-            .withColumn("seq", F.row_number().over(w).cast("int"))
-            .withColumn("end_date", F.lead("start_date").over(w))
-            .withColumn("next_plan", F.lead("plan_id").over(w))
+    seq = sequence_within(valid, "customer_id", ["start_date", "plan_id"], ["start_date", "plan_id"])
+    return (seq.withColumnRenamed("next_start_date", "end_date")
+            .withColumnRenamed("next_plan_id", "next_plan")
             .withColumn("is_current", F.col("end_date").isNull()))
 
 
