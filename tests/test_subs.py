@@ -22,6 +22,7 @@ CASES = [
     (subs.downgrades, subs.DOWNGRADES_SQL),
     (subs.transitions, subs.TRANSITIONS_SQL),
     (subs.payments, subs.PAYMENTS_SQL),
+    (subs.monthly_revenue, subs.MONTHLY_REVENUE_SQL),
 ]
 
 

@@ -339,7 +339,7 @@ def payments(spark: SparkSession, sf_dir: str, year: int = 2020) -> DataFrame:
         F.row_number().over(w).cast("int").alias("payment_order"))
 
 
-PAYMENTS_SQL = _HISTORY_SQL + """,
+_PAYMENT_ROWS_SQL = _HISTORY_SQL + """,
 b AS (SELECT customer_id, plan_id, start_date,
              least(coalesce(end_date - 1, DATE '2020-12-31'), DATE '2020-12-31') AS last_day,
              CASE WHEN plan_id = 3 THEN 12 ELSE 1 END AS step
@@ -352,7 +352,8 @@ d AS (SELECT customer_id, plan_id, start_date, (start_date + to_months((i * step
 y AS (SELECT *, lag(plan_id) OVER w AS prev_plan, lag(payment_date) OVER w AS prev_date,
              (row_number() OVER w)::INT AS payment_order
       FROM d WHERE payment_date >= DATE '2020-01-01'
-      WINDOW w AS (PARTITION BY customer_id ORDER BY payment_date, plan_id))
+      WINDOW w AS (PARTITION BY customer_id ORDER BY payment_date, plan_id)),
+pay AS (
 SELECT customer_id, plan_id,
        CASE plan_id WHEN 1 THEN 'basic monthly' WHEN 2 THEN 'pro monthly' WHEN 3 THEN 'pro annual' END AS plan_name,
        payment_date,
@@ -361,5 +362,23 @@ SELECT customer_id, plan_id,
              THEN (CASE plan_id WHEN 2 THEN 19.90 ELSE 199.00 END) - 9.90
              ELSE CASE plan_id WHEN 1 THEN 9.90 WHEN 2 THEN 19.90 ELSE 199.00 END END)::DECIMAL(10,2) AS amount,
        payment_order
-FROM y
+FROM y)
+"""
+
+
+PAYMENTS_SQL = _PAYMENT_ROWS_SQL + "SELECT * FROM pay"
+
+
+def monthly_revenue(spark: SparkSession, sf_dir: str, year: int = 2020) -> DataFrame:
+    """Payments and revenue per calendar month of ``year``, from the payment schedule."""
+    pay = payments(spark, sf_dir, year)
+    return pay.groupBy(month_start(F.col("payment_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"), F.count_distinct("customer_id").alias("customers"),
+        F.sum("amount").cast("decimal(20,2)").alias("revenue"))
+
+
+MONTHLY_REVENUE_SQL = _PAYMENT_ROWS_SQL + """
+SELECT date_trunc('month', payment_date)::DATE AS month, count(*) AS payments, count(DISTINCT customer_id) AS customers,
+       sum(amount)::DECIMAL(20,2) AS revenue
+FROM pay GROUP BY 1
 """
