@@ -57,15 +57,6 @@ def first_by_order(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -
     return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 
-def next_in_sequence(df: DataFrame, key: Sequence[str], order: Sequence[Column],
-                     cols: dict[str, str]) -> DataFrame:
-    """Add the next row's value of each column, e.g. ``{'next_plan': 'plan_id'}``."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    for out, src in cols.items():
-        df = df.withColumn(out, F.lead(src).over(w))
-    return df
-
-
 def latest_at(df: DataFrame, key: str, ts: str, at, tie: str) -> DataFrame:
     """Each key's latest row with ``ts <= at`` (ties by larger ``tie``).
 
