@@ -5,6 +5,7 @@ from tillroll.operators.core import (
     percentiles, ranked_top, right_closed_bands, dense_month_series, flatten_hierarchy,
 )
 from tillroll.operators.baskets import item_triples, top_triple
+from tillroll.operators.events import nearest_events, score
 from tillroll.operators.funnel import session_flags, product_funnel
 from tillroll.operators.sequence import sequence_within
 from tillroll.operators.shape import crosstab, decode, missing_periods, normalize_nulls, time_buckets
@@ -14,4 +15,5 @@ __all__ = [
     "percentiles", "ranked_top", "right_closed_bands", "dense_month_series",
     "item_triples", "top_triple", "session_flags", "product_funnel",
     "crosstab", "decode", "missing_periods", "normalize_nulls", "time_buckets", "flatten_hierarchy",
+    "nearest_events", "score",
 ]

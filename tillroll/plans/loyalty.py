@@ -17,6 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.events import nearest_events, score
+
 # The product that earns double points all the time.
 BONUS_PRODUCT = "blue anvil"
 POINTS_PER_PRICE_UNIT = 10
@@ -53,20 +55,14 @@ def first_after_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> D
     (ties on the date by the smaller product id), so no row-numbering
     window or self-join is needed.
     """
-    rows = purchases(sales, menu).join(members, "customer_id")
-    after = F.col("order_date") >= F.col("join_date")
-    first = F.min_by(F.when(after, F.col("product_name")),
-                     F.when(after, F.struct("order_date", "product_id")))
-    last = F.max_by(F.when(~after, F.col("product_name")),
-                    F.when(~after, F.struct(F.col("order_date"), -F.col("product_id"))))
-    return rows.groupBy("customer_id", "join_date").agg(first.alias("first_after"), last.alias("last_before"))
+    return nearest_events(purchases(sales, menu), members, "customer_id", "order_date", "join_date",
+                          "product_name", tie="product_id")
 
 
 def points(sales: DataFrame, menu: DataFrame, bonus: str = BONUS_PRODUCT) -> DataFrame:
     """Points per customer: 10 per price unit, doubled for the bonus product."""
-    mult = F.when(F.col("product_name") == bonus, 2 * POINTS_PER_PRICE_UNIT).otherwise(POINTS_PER_PRICE_UNIT)
-    return purchases(sales, menu).groupBy("customer_id").agg(F.sum(mult * F.col("price")).cast("bigint")
-                                                             .alias("points"))
+    rules = [(F.col("product_name") == bonus, 2 * POINTS_PER_PRICE_UNIT)]
+    return score(purchases(sales, menu), ["customer_id"], F.col("price"), rules, POINTS_PER_PRICE_UNIT)
 
 
 def january_points(sales: DataFrame, menu: DataFrame, members: DataFrame,
@@ -79,9 +75,8 @@ def january_points(sales: DataFrame, menu: DataFrame, members: DataFrame,
     window = sales.filter((F.col("order_date") >= F.lit(start)) & (F.col("order_date") <= F.lit(end)))
     rows = purchases(window, menu).join(members, "customer_id")
     promo = F.col("order_date").between(F.col("join_date"), F.date_add(F.col("join_date"), promo_days - 1))
-    mult = F.when(promo | (F.col("product_name") == bonus), 2 * POINTS_PER_PRICE_UNIT) \
-        .otherwise(POINTS_PER_PRICE_UNIT)
-    return rows.groupBy("customer_id").agg(F.sum(mult * F.col("price")).cast("bigint").alias("points"))
+    rules = [(promo | (F.col("product_name") == bonus), 2 * POINTS_PER_PRICE_UNIT)]
+    return score(rows, ["customer_id"], F.col("price"), rules, POINTS_PER_PRICE_UNIT)
 
 
 def pre_member_spend(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
