@@ -108,8 +108,17 @@ def hour_of(c: Column) -> Column:
 
 
 def minutes_crossed(start: Column, end: Column) -> Column:
-    """Minute boundaries crossed between two timestamps (both truncated first)."""
-    return F.timestamp_diff("MINUTE", F.date_trunc("minute", start), F.date_trunc("minute", end))
+    """Minute boundaries crossed between two timestamps (both truncated to the minute first).
+
+    Computed as (elapsed + seconds-into-minute of start - of end) / 1 minute,
+    exact in microseconds and free of any time zone, so zone-less timestamps
+    give the same answer whatever the session's zone.
+    """
+    def into_minute(c: Column) -> Column:
+        return (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+
+    elapsed = F.timestamp_diff("MICROSECOND", start, end)
+    return ((elapsed + into_minute(start) - into_minute(end)) / F.lit(60_000_000)).cast("bigint")
 
 
 def leading_number(c: Column, integer: bool = False) -> Column:
