@@ -92,6 +92,18 @@ def parse_dmy(c: Column, pivot_year: int = 50) -> Column:
     return F.when(matched, F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def parse_timestamp_ntz(c: Column) -> Column:
+    """Parse 'yyyy-MM-dd HH:mm:ss' text into a zone-less timestamp, NULL if malformed.
+
+    The fields are taken apart by pattern and assembled with
+    ``try_make_timestamp_ntz``, so impossible dates give NULL and no time zone
+    is involved.
+    """
+    pattern = r"^\s*(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\s*$"
+    parts = [F.regexp_extract(c, pattern, i).cast("int") for i in range(1, 7)]
+    return F.when(c.rlike(pattern), F.try_make_timestamp_ntz(*parts))
+
+
 def month_start(c: Column) -> Column:
     """First day of the month of a date or timestamp, as a date."""
     return F.trunc(c.cast("date"), "month")

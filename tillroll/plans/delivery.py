@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import (
-    hour_of, leading_number, minutes_crossed, parse_id_list, round_half_up,
+    hour_of, leading_number, minutes_crossed, parse_id_list, parse_timestamp_ntz, round_half_up,
     round_ratio, weekday_name,
 )
 from tillroll.functions.sqltext import ratio_sql, round_sql
@@ -85,7 +85,7 @@ def split_trips(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     distinct = raw.dropDuplicates()
     text = ["pickup_time", "distance", "duration", "cancellation"]
     cleaned = normalize_nulls(distinct.select("*", *[F.col(c).alias(f"__raw_{c}") for c in raw.columns]), text)
-    pickup = F.try_to_timestamp(F.col("pickup_time"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    pickup = parse_timestamp_ntz(F.col("pickup_time"))
     typed = cleaned.select(
         "order_id", "runner_id",
         pickup.alias("pickup_time"),
