@@ -82,3 +82,10 @@ def test_registered_streams_match_reference_sql(spark, sf_dir, duck):
     assert_matches_sql(jobs.bank_balance_stream(spark, sf_dir), duck, jobs.BALANCE_STREAM_SQL, "balances")
     assert_matches_sql(jobs.web_event_counts_stream(spark, sf_dir), duck, jobs.EVENT_COUNTS_STREAM_SQL, "counts")
     assert_matches_sql(jobs.web_visit_summary_stream(spark, sf_dir), duck, web.VISIT_SUMMARY_SQL, "visits")
+
+
+def test_registered_streams_match_reference_sql_on_odd_rows(spark, odd_dir, duck_odd):
+    from tests.helpers import assert_matches_sql
+    assert_matches_sql(jobs.bank_balance_stream(spark, odd_dir), duck_odd, jobs.BALANCE_STREAM_SQL, "balances")
+    assert_matches_sql(jobs.web_event_counts_stream(spark, odd_dir), duck_odd, jobs.EVENT_COUNTS_STREAM_SQL, "counts")
+    assert_matches_sql(jobs.web_visit_summary_stream(spark, odd_dir), duck_odd, web.VISIT_SUMMARY_SQL, "visits")
