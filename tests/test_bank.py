@@ -19,6 +19,7 @@ CASES = [
     (bank.active_customers, bank.ACTIVE_CUSTOMERS_SQL),
     (bank.monthly_balance, bank.MONTHLY_BALANCE_SQL),
     (bank.balance_growth, bank.BALANCE_GROWTH_SQL),
+    (bank.allocation_days, bank.ALLOCATION_DAYS_SQL),
 ]
 
 

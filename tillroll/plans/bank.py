@@ -259,3 +259,32 @@ ends AS (SELECT customer_id, arg_min(closing_balance, month) AS first, arg_max(c
 t AS (SELECT count(*) AS customers,
              count(*) FILTER (WHERE first > 0 AND last * 100 > first * 105) AS growing FROM ends)
 SELECT customers, growing, """ + ratio_sql("growing", "customers") + " AS pct FROM t"
+
+
+OPEN_END = "9999-12-31"
+
+
+def allocation_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Length in days of closed node allocations per region: count, mean, median, p95.
+
+    Current allocations (ending on the open-end date) and exact repeated rows
+    are left out; a period counts its first and last day.
+    """
+    nodes = read_table(spark, sf_dir, "customer_nodes").dropDuplicates()
+    closed = nodes.filter((F.col("end_date") < F.lit(OPEN_END).cast("date")) & F.col("start_date").isNotNull())
+    days = closed.select("region_id", (F.datediff("end_date", "start_date") + 1).alias("days"))
+    stats = days.groupBy("region_id").agg(F.count(F.lit(1)).alias("allocations"),
+                                          F.avg("days").cast("double").alias("avg_days"))
+    qs = percentiles(days, "days", {"median": 0.5, "p95": 0.95}, by=["region_id"])
+    return (stats.join(qs, "region_id").join(_regions(spark, sf_dir), "region_id", "left")
+            .select("region_id", "region_name", "allocations", "avg_days", "median", "p95"))
+
+
+ALLOCATION_DAYS_SQL = """
+WITH n AS (SELECT DISTINCT * FROM customer_nodes),
+d AS (SELECT region_id, (end_date - start_date) + 1 AS days FROM n
+      WHERE end_date < DATE '9999-12-31' AND start_date IS NOT NULL)
+SELECT d.region_id, r.r_name AS region_name, count(*) AS allocations, avg(days)::DOUBLE AS avg_days,
+       quantile_cont(days, 0.5) AS median, quantile_cont(days, 0.95) AS p95
+FROM d LEFT JOIN region r ON r.r_regionkey = d.region_id GROUP BY 1, 2
+"""
