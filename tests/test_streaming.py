@@ -89,3 +89,13 @@ def test_registered_streams_match_reference_sql_on_odd_rows(spark, odd_dir, duck
     assert_matches_sql(jobs.bank_balance_stream(spark, odd_dir), duck_odd, jobs.BALANCE_STREAM_SQL, "balances")
     assert_matches_sql(jobs.web_event_counts_stream(spark, odd_dir), duck_odd, jobs.EVENT_COUNTS_STREAM_SQL, "counts")
     assert_matches_sql(jobs.web_visit_summary_stream(spark, odd_dir), duck_odd, web.VISIT_SUMMARY_SQL, "visits")
+
+
+def test_bounded_horizon_agrees_when_it_covers_all_lateness(spark, sf_dir):
+    scratch, parts, source = _staged(spark, sf_dir, "page_events", n=2)
+    for k, part in enumerate(parts):
+        _arrive(part, source, k)
+    got = spark_rows(jobs.event_counts_stream(spark, source, os.path.join(scratch, "out"), lateness="3650 days"))
+    events = read_table(spark, sf_dir, "page_events").filter(F.col("event_time").isNotNull()).dropDuplicates()
+    expected = events.groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz"), "event_type").count()
+    assert_same_rows(got, spark_rows(expected), "hourly counts within horizon")

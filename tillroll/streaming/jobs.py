@@ -60,15 +60,25 @@ def bank_balance_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
                           file_glob="customer_transactions.parquet")
 
 
-def event_counts_stream(spark: SparkSession, source: str, out: str, file_glob: str | None = None) -> DataFrame:
+def event_counts_stream(spark: SparkSession, source: str, out: str, file_glob: str | None = None,
+                        lateness: str | None = None) -> DataFrame:
     """Distinct events per hour window and type from an event stream.
 
-    Exact repeats are dropped with streaming deduplication on all columns;
-    without a watermark its state keeps every distinct row, which is what
-    counting resent rows once however late they arrive requires.
+    Exact repeats are dropped with streaming deduplication on all columns.
+    By default there is no watermark: the state keeps every distinct row,
+    which is what counting resent rows once however late they arrive
+    requires.  With ``lateness`` (e.g. ``"7 days"``) the state is bounded:
+    repeats are remembered only within that horizon and rows later than it
+    are dropped, a trade-off for very large streams.
     """
     _use_rocksdb(spark)
-    events = stream_table(spark, source, "page_events", file_glob=file_glob).filter(F.col("event_time").isNotNull()).dropDuplicates()
+    events = stream_table(spark, source, "page_events", file_glob=file_glob).filter(F.col("event_time").isNotNull())
+    if lateness:
+        # Watermarks need a zoned timestamp; the copy only drives state eviction.
+        events = (events.withColumn("__seen", F.col("event_time").cast("timestamp"))
+                  .withWatermark("__seen", lateness).dropDuplicatesWithinWatermark().drop("__seen"))
+    else:
+        events = events.dropDuplicates()
     counts = events.groupBy(F.window("event_time", "1 hour").alias("w"), "event_type").agg(
         F.count(F.lit(1)).alias("events"))
     flat = counts.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "event_type", "events")
