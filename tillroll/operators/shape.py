@@ -56,3 +56,18 @@ def time_buckets(df: DataFrame, ts: str, origin: dt.date, days: int, out: str =
     """Rows per fixed-width period of ``days`` counted from ``origin`` (earlier rows get earlier periods)."""
     k = F.floor(F.datediff(F.col(ts).cast("date"), F.lit(origin)) / days).cast("int")
     return df.groupBy(F.date_add(F.lit(origin), k * days).alias(out)).agg(F.count(F.lit(1)).alias(count_col))
+
+
+def summarize(fact: DataFrame, by: Sequence[str], measures: Mapping[str, Column],
+              dims: Sequence[tuple[DataFrame, str]] = (), where: Column | None = None) -> DataFrame:
+    """Measures over a fact table per group, with dimension attributes attached.
+
+    The filter runs first (and reaches the scan), the aggregate is combined
+    map-side, and each dimension ``(df, key)`` is left-joined after the
+    aggregate, so a join touches one row per group instead of every fact row.
+    """
+    rows = fact.filter(where) if where is not None else fact
+    out = rows.groupBy(*by).agg(*[m.alias(name) for name, m in measures.items()])
+    for dim, key in dims:
+        out = out.join(dim, key, "left")
+    return out

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.exprs import month_start, round_ratio
 from tillroll.functions.sqltext import ratio_sql
 from tillroll.operators.core import dense_month_series, percentiles
-from tillroll.operators.shape import crosstab
+from tillroll.operators.shape import crosstab, summarize
 from tillroll.session import output_dir
 from tillroll.sources.tables import read_table
 from tillroll.sources.writers import read_written, write_table
@@ -47,10 +47,9 @@ UNIQUE_NODES_SQL = "SELECT count(DISTINCT node_id) AS nodes FROM customer_nodes"
 def nodes_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct nodes and allocation rows per region (exact repeats once)."""
     nodes = read_table(spark, sf_dir, "customer_nodes").dropDuplicates()
-    per_region = nodes.groupBy("region_id").agg(
-        F.count_distinct("node_id").alias("nodes"), F.count(F.lit(1)).alias("allocations"))
-    return (per_region.join(_regions(spark, sf_dir), "region_id", "left")
-            .select("region_id", "region_name", "nodes", "allocations"))
+    out = summarize(nodes, ["region_id"], {"nodes": F.count_distinct("node_id"), "allocations": F.count(F.lit(1))},
+                    dims=[(_regions(spark, sf_dir), "region_id")])
+    return out.select("region_id", "region_name", "nodes", "allocations")
 
 
 NODES_BY_REGION_SQL = """
@@ -64,9 +63,9 @@ GROUP BY n.region_id, r.r_name
 def customers_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct customers with an allocation in each region."""
     nodes = read_table(spark, sf_dir, "customer_nodes")
-    per_region = nodes.groupBy("region_id").agg(F.count_distinct("customer_id").alias("customers"))
-    return (per_region.join(_regions(spark, sf_dir), "region_id", "left")
-            .select("region_id", "region_name", "customers"))
+    out = summarize(nodes, ["region_id"], {"customers": F.count_distinct("customer_id")},
+                    dims=[(_regions(spark, sf_dir), "region_id")])
+    return out.select("region_id", "region_name", "customers")
 
 
 CUSTOMERS_BY_REGION_SQL = """
