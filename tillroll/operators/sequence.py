@@ -2,7 +2,8 @@
 
 A window partitioned by the key sends all of a key's rows to one task.  Here
 the rows are range-partitioned on (key, order) instead, so a very large key
-is cut into consecutive ranges on different tasks.  Each range is numbered on
+is cut into consecutive ranges on different tasks (written once to the
+checkpoint folder, which also cuts the lineage).  Each range is numbered on
 its own; a per-range summary (one row per range, so its size is bounded by
 the number of ranges, not by the data) then supplies the count of the key's
 rows in earlier ranges and the first row of the following range.
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import ensure_checkpoint_dir
+
 
 def sequence_within(df: DataFrame, key: str, order: Sequence[str], lead_cols: Sequence[str] = (),
                     seq_col: str = "seq", partitions: int | None = None) -> DataFrame:
@@ -27,7 +30,12 @@ def sequence_within(df: DataFrame, key: str, order: Sequence[str], lead_cols: Se
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [key, *order]
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("__pid", F.spark_partition_id())
+    # Range bounds come from a sample of the input, so recomputing them could move
+    # rows between ranges; the ranged rows are written once to the shared
+    # checkpoint folder and both branches below read the same range ids.
+    ensure_checkpoint_dir(spark)
+    ranged = (df.repartitionByRange(n, *sort_cols).withColumn("__pid", F.spark_partition_id())
+              .checkpoint(eager=True))
 
     in_range = Window.partitionBy("__pid", key).orderBy(*sort_cols)
     local = ranged.withColumn("__lseq", F.row_number().over(in_range))

@@ -325,18 +325,23 @@ def payments(spark: SparkSession, sf_dir: str, year: int = 2020) -> DataFrame:
     due = periods.select("customer_id", "plan_id", "start_date",
                          F.explode(F.sequence(F.col("start_date"), last_day, step)).alias("payment_date"))
     due = due.filter(F.col("payment_date") >= F.lit(year_start))
-    w = Window.partitionBy("customer_id").orderBy("payment_date", "plan_id")
-    prev_plan = F.lag("plan_id").over(w)
-    prev_date = F.lag("payment_date").over(w)
-    credit = ((prev_plan == BASIC) & F.col("plan_id").isin(PRO_MONTHLY, PRO_ANNUAL)
-              & (F.col("payment_date") == F.col("start_date"))
-              & (prev_date > F.add_months(F.col("payment_date"), -1)))
+    # Position within the customer's payments, computed on range partitions.
+    ordered = sequence_within(due, "customer_id", ["payment_date", "plan_id"], ["payment_date", "plan_id"],
+                              seq_col="payment_order")
+    # A basic payment within a month before a pro payment credits that next payment.
+    credited = (ordered
+                .filter((F.col("plan_id") == BASIC) & F.col("next_plan_id").isin(PRO_MONTHLY, PRO_ANNUAL)
+                        & (F.col("payment_date") > F.add_months(F.col("next_payment_date"), -1)))
+                .select("customer_id", F.col("next_payment_date").alias("payment_date"),
+                        F.col("next_plan_id").alias("plan_id"), F.lit(True).alias("after_basic"))
+                .dropDuplicates(["customer_id", "payment_date", "plan_id"]))
+    rows = ordered.join(credited, ["customer_id", "payment_date", "plan_id"], "left")
+    credit = F.coalesce(F.col("after_basic"), F.lit(False)) & (F.col("payment_date") == F.col("start_date"))
     price = plan_price()
     amount = F.when(credit, price - F.lit("9.90").cast("decimal(10,2)")).otherwise(price)
-    return due.select(
+    return rows.select(
         "customer_id", "plan_id", plan_name().alias("plan_name"), "payment_date",
-        amount.cast("decimal(10,2)").alias("amount"),
-        F.row_number().over(w).cast("int").alias("payment_order"))
+        amount.cast("decimal(10,2)").alias("amount"), "payment_order")
 
 
 _PAYMENT_ROWS_SQL = _HISTORY_SQL + """,
