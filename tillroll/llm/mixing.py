@@ -123,21 +123,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     return sized.drop("s"), taken
 
 
-@F.pandas_udf("string")
-def _cut(text: pd.Series, parts: pd.Series) -> pd.Series:
-    """The given word ranges of each text; ranges that follow each other keep the white space between."""
-    def cut(t: str, ranges) -> str:
-        spans = [m.span() for m in re.finditer(WORD, t)]
-        runs: list[list[int]] = []
-        for r in ranges:
-            if runs and runs[-1][1] == r["start"]:
-                runs[-1][1] += r["words"]
-            else:
-                runs.append([r["start"], r["start"] + r["words"]])
-        if runs == [[0, len(spans)]]:
-            return t
-        return "\n".join(t[spans[a][0]:spans[b - 1][1]] for a, b in runs)
-    return pd.Series([cut(t, p) for t, p in zip(text, parts)], dtype=object)
+def cut_words(text: str | None, ranges) -> str:
+    """The words of ``text`` in sorted ranges (start, words); adjoining ranges keep the white space between."""
+    spans = [m.span() for m in re.finditer(WORD, text or "")]
+    runs: list[list[int]] = []
+    for r in ranges:
+        if runs and runs[-1][1] == r["start"]:
+            runs[-1][1] += r["words"]
+        else:
+            runs.append([r["start"], r["start"] + r["words"]])
+    if runs == [[0, len(spans)]]:
+        return text
+    return "\n".join(text[spans[a][0]:spans[b - 1][1]] for a, b in runs)
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
@@ -147,13 +144,17 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     other columns stay.  ``settings`` are those of :func:`mix_sources`, whose rules for nulls,
     repeated rows and empty tables hold here.
     """
+    @F.pandas_udf("string")
+    def cut(text: pd.Series, parts: pd.Series) -> pd.Series:
+        return pd.Series([cut_words(t, p) for t, p in zip(text, parts)], dtype=object)
+
     _, taken = mix_sources(docs, **settings)
     parts = (taken.groupBy("doc_id", "key", "turn")
              .agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("parts")))
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("of"),
-                      text_key("text").alias("its"), F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("copy"))
+                      text_key("text").alias("its"), F.col("source").alias("from")).dropDuplicates(["of", "its", "from"])
     joined = (row.join(parts, (F.col("of").eqNullSafe(F.col("doc_id"))) & (F.col("its") == F.col("key")))
-              .withColumn("cut", _cut(F.col("row.text"), "parts")))
+              .withColumn("cut", cut(F.col("row.text"), "parts")))
     new = {"text": F.col("cut"), "n_chars": F.length("cut").cast("long")}
     return joined.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 

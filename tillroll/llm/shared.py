@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import ensure_checkpoint_dir, shared_root
@@ -39,3 +39,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def text_key(text: Column | str) -> Column:
     """A 64-bit hash that tells rows with one id but different texts apart."""
     return F.xxhash64(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+
+
+def running_start(df: DataFrame, order: list[str], size: str) -> DataFrame:
+    """Add ``begin``: the sum of ``size`` over all rows that come before, in the order of these columns.
+
+    Rows are sorted in ranges and summed up in each range; only a sum per range
+    (at most one for each shuffle partition) is added up in one place.
+    """
+    ranged = checkpointed(df.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    upto = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = ranged.groupBy("range").agg(F.sum(size).alias("sum"))
+    bases = sums.select("range", (F.sum("sum").over(Window.orderBy("range")) - F.col("sum")).alias("base"))
+    return (ranged.withColumn("upto", F.sum(size).over(upto)).join(F.broadcast(bases), "range")
+            .withColumn("begin", F.col("base") + F.col("upto") - F.col(size)).drop("range", "upto", "base"))
