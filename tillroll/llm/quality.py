@@ -72,7 +72,7 @@ def rule_votes() -> list[Column]:
     ]
 
 
-def fit_votes(votes: np.ndarray, counts: np.ndarray, good_share: float = 0.8, turns: int = 200) -> np.ndarray:
+def fit_votes(votes: np.ndarray, counts: np.ndarray, good_share: float = 0.9, turns: int = 200) -> np.ndarray:
     """Probability that documents with each row of ``votes`` are good, by expectation-maximisation.
 
     Each rule has a chance of voting "bad" on good and on bad documents, given that it votes.
