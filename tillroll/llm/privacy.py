@@ -74,6 +74,24 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
         "doc_id", "key", "kind", "value", "start", "size", "before", "after")
 
 
+def _with_terms(docs: DataFrame, terms: DataFrame) -> DataFrame | None:
+    """doc_id, key, text and term for each of ``terms`` (term) that a document holds; None without terms.
+
+    A filter of fixed size, held by every task, drops nearly all other words; the few it lets pass
+    must be joined away.
+    """
+    slot = lambda word: F.pmod(F.xxhash64(word), F.lit(SLOTS))
+    used = terms.select(slot(F.col("term")).alias("slot")).distinct().collect()  # at most SLOTS numbers
+    if not used:
+        return None
+    slots = bytearray(SLOTS)
+    for row in used:
+        slots[row.slot] = 1
+    maybe = lambda word: F.substring(F.lit(slots), (slot(word) + 1).cast("int"), F.lit(1)) == F.lit(bytearray(b"\1"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
+    return docs.select("doc_id", text_key("text").alias("key"), "text", F.explode(F.filter(words, maybe)).alias("term"))
+
+
 def revealing_terms(docs: DataFrame, identifiers: DataFrame, least_share: float = 0.5, least_bits: float = 3.0,
                     least_contexts: int = 3) -> DataFrame | None:
     """Where terms occur that give an identifier away: doc_id, key, term, nth, gap, size; None if there are none.
@@ -90,26 +108,21 @@ def revealing_terms(docs: DataFrame, identifiers: DataFrame, least_share: float
     company = checkpointed(near.groupBy("term", "kind", "value", "context").agg(F.count("*").alias("n"))
                            .groupBy("term", "kind", "value").agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
                            .where(F.col("contexts") >= least_contexts))
-    slot = F.pmod(F.xxhash64("term"), F.lit(SLOTS))
-    used = company.select(slot.alias("slot")).distinct().collect()  # at most SLOTS numbers
-    if not used:
+    held = _with_terms(docs, company)
+    if held is None:
         return None
-    filter_ = bytearray(SLOTS)
-    for row in used:
-        filter_[row.slot] = 1
-    maybe = lambda w: F.substring(F.lit(filter_), (F.pmod(F.xxhash64(w), F.lit(SLOTS)) + 1).cast("int"), F.lit(1)) == F.lit(bytearray(b"\1"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    pattern = F.concat(F.lit("(?iu)" + TERM.split(r"\p{L}")[0]), F.col("term"), F.lit(TERM.split("{4,40}")[1]))
-    held = (docs.select("doc_id", text_key("text").alias("key"), "text", F.explode(F.filter(words, maybe)).alias("term"))
-            .select("doc_id", "key", "term", F.transform(F.split("text", pattern, -1), F.length).alias("gaps")).distinct())
-    held = checkpointed(held.join(company.select("term").distinct(), "term", "left_semi"))
     spread = held.groupBy("term").agg(F.count("*").alias("docs"))
     known = identifiers.groupBy("kind", "value").agg(F.count("*").alias("known"))
     share = F.least(F.col("together") / F.col("docs"), F.lit(1.0))
-    revealing = (company.join(spread, "term").join(known, ["kind", "value"])
-                 .where((share >= least_share) & (F.log2(share * docs.count() / F.col("known")) >= least_bits))
-                 .select("term").distinct())
-    return (held.join(revealing, "term")
+    revealing = checkpointed(company.join(spread, "term").join(known, ["kind", "value"])
+                             .where((share >= least_share) & (F.log2(share * docs.count() / F.col("known")) >= least_bits))
+                             .select("term").distinct())
+    held = _with_terms(docs, revealing)
+    if held is None:
+        return None
+    pattern = F.concat(F.lit("(?iu)" + TERM.split(r"\p{L}")[0]), F.col("term"), F.lit(TERM.split("{4,40}")[1]))
+    places = held.select("doc_id", "key", "term", F.transform(F.split("text", pattern, -1), F.length).alias("gaps")).distinct()
+    return (places.join(revealing, "term", "left_semi")
             .select("doc_id", "key", "term", F.posexplode(F.slice("gaps", F.lit(1), F.size("gaps") - 1)).alias("nth", "gap"))
             .withColumn("size", F.length("term")))
 
