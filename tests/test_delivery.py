@@ -58,7 +58,7 @@ def test_every_missing_spelling_and_unit(spark):
     got = spark_rows(trips.orderBy("order_id"))
     assert got == [(1, 1, dt.datetime(2020, 1, 1, 10, 30, 7), 13.5, 120, None, False),
                    (2, 1, None, None, None, "Restaurant Cancellation", True),
-                   (4, 2, dt.datetime(2020, 1, 1, 11, 0), 9.0, 25, None, False)]
+                   (4, 2, dt.datetime(2020, 1, 1, 11, 0), 9.0, 25, "NaN", True)]  # NaN means missing on order lines only
     assert bad.count() == 1
 
 

@@ -13,7 +13,8 @@ from tillroll.operators import (
 
 def test_normalize_nulls_every_spelling(spark):
     df = spark.createDataFrame([(s,) for s in (None, "", " ", "null", "NULL", " NaN ", " 12 km")], "t string")
-    assert [r[0] for r in spark_rows(normalize_nulls(df, ["t"]))] == [None] * 6 + ["12 km"]
+    assert [r[0] for r in spark_rows(normalize_nulls(df, ["t"], also=("nan",)))] == [None] * 6 + ["12 km"]
+    assert [r[0] for r in spark_rows(normalize_nulls(df, ["t"]))] == [None] * 5 + ["NaN", "12 km"]
 
 
 def test_decode_first_rule_and_default(spark):

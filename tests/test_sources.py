@@ -5,7 +5,7 @@ import tempfile
 
 from tests.helpers import spark_rows
 from tillroll.sources.tables import SCHEMAS, read_table
-from tillroll.sources.writers import append_table, read_written, write_table
+from tillroll.sources.writers import append_table, read_published, read_written, write_table
 
 
 def test_every_table_reads_with_its_declared_schema(spark, sf_dir):
@@ -19,7 +19,7 @@ def test_overwrite_rerun_keeps_one_copy(spark):
     df = spark.range(5)
     write_table(df, path)
     write_table(df, path)
-    assert read_written(spark, path).count() == 5
+    assert read_published(spark, path).count() == 5
 
 
 def test_append_casts_to_the_target_schema(spark):

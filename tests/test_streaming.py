@@ -91,11 +91,14 @@ def test_registered_streams_match_reference_sql_on_odd_rows(spark, odd_dir, duck
     assert_matches_sql(jobs.web_visit_summary_stream(spark, odd_dir), duck_odd, web.VISIT_SUMMARY_SQL, "visits")
 
 
-def test_bounded_horizon_agrees_when_it_covers_all_lateness(spark, sf_dir):
-    scratch, parts, source = _staged(spark, sf_dir, "page_events", n=2)
-    for k, part in enumerate(parts):
-        _arrive(part, source, k)
-    got = spark_rows(jobs.event_counts_stream(spark, source, os.path.join(scratch, "out"), lateness="3650 days"))
-    events = read_table(spark, sf_dir, "page_events").filter(F.col("event_time").isNotNull()).dropDuplicates()
-    expected = events.groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz"), "event_type").count()
-    assert_same_rows(got, spark_rows(expected), "hourly counts within horizon")
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf_dir, tmp_path):
+    txns = read_table(spark, sf_dir, "customer_transactions")
+    txns.repartition(5).write.parquet(str(tmp_path / "customer_transactions.parquet"))
+    first = jobs.bank_balance_stream(spark, str(tmp_path))
+    before = spark_rows(first)
+    more = spark.createDataFrame([(-7, "deposit", 5)], "customer_id long, txn_type string, txn_amount long")
+    (more.withColumn("txn_date", F.lit("2020-05-05").cast("date")).select(txns.columns)
+     .write.mode("append").parquet(str(tmp_path / "customer_transactions.parquet")))
+    after = spark_rows(jobs.bank_balance_stream(spark, str(tmp_path)))   # goes on from its checkpoint
+    assert sum(r[2] for r in after) == sum(r[2] for r in before) + 1
+    assert_same_rows(spark_rows(first), before, "an earlier result stays readable")

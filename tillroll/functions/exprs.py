@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 
 # Spellings of "no value" found in hand-entered text columns, compared after
 # trimming and lower-casing.  NULL is always missing as well.
-MISSING_SPELLINGS = ("", "null", "nan")
+MISSING_SPELLINGS = ("", "null")
 
 _DEC = "decimal(38,0)"
 
 
-def is_missing(c: Column) -> Column:
-    """True when a text value is NULL or one of the missing spellings."""
-    return c.isNull() | F.lower(F.trim(c)).isin(*MISSING_SPELLINGS)
+def is_missing(c: Column, also: tuple[str, ...] = ()) -> Column:
+    """True when a text value is NULL or one of the missing spellings; ``also`` adds some (lower case)."""
+    return c.isNull() | F.lower(F.trim(c)).isin(*MISSING_SPELLINGS, *also)
 
 
-def clean_text(c: Column) -> Column:
+def clean_text(c: Column, also: tuple[str, ...] = ()) -> Column:
     """Trimmed text, or NULL when the value is a missing spelling."""
-    return F.when(is_missing(c), F.lit(None).cast("string")).otherwise(F.trim(c))
+    return F.when(is_missing(c, also), F.lit(None).cast("string")).otherwise(F.trim(c))
 
 
 def parse_id_list(c: Column) -> Column:
@@ -31,7 +31,7 @@ def parse_id_list(c: Column) -> Column:
     as 'null' never reaches a failing cast (which is slow under ANSI mode).
     """
     tokens = F.transform(F.split(F.coalesce(c, F.lit("")), ","), lambda t: F.trim(t))
-    numeric = F.filter(tokens, lambda t: t.rlike(r"^[+-]?[0-9]{1,19}$"))
+    numeric = F.filter(tokens, lambda t: t.rlike(r"^[+-]?[0-9]+$"))
     ids = F.transform(numeric, lambda t: t.try_cast("bigint"))
     return F.filter(ids, lambda x: x.isNotNull())
 

@@ -34,11 +34,14 @@ def sequence_within(df: DataFrame, key: str, order: Sequence[str], lead_cols: Se
     # rows between ranges; the ranged rows are written once to the shared
     # checkpoint folder and both branches below read the same range ids.
     ensure_checkpoint_dir(spark)
-    ranged = (df.repartitionByRange(n, *sort_cols).withColumn("__pid", F.spark_partition_id())
+    # The tie-break spreads rows that are equal in all sort columns over several ranges.
+    ranged = (df.withColumn("__tie", F.monotonically_increasing_id())
+              .repartitionByRange(n, *sort_cols, "__tie").withColumn("__pid", F.spark_partition_id())
               .checkpoint(eager=True))
 
-    in_range = Window.partitionBy("__pid", key).orderBy(*sort_cols)
+    in_range = Window.partitionBy("__pid", key).orderBy(*sort_cols, "__tie")
     local = ranged.withColumn("__lseq", F.row_number().over(in_range))
+    local = local.withColumn("__more", F.lead(F.lit(True), 1, False).over(in_range))
     for c in lead_cols:
         local = local.withColumn(f"__lnext_{c}", F.lead(c).over(in_range))
 
@@ -68,6 +71,6 @@ def sequence_within(df: DataFrame, key: str, order: Sequence[str], lead_cols: Se
                    & F.col(key).eqNullSafe(F.col("__next_first")[key]))
     out = joined.withColumn(seq_col, seq.cast("int"))
     for c in lead_cols:
-        out = out.withColumn(f"next_{c}", F.coalesce(
-            F.col(f"__lnext_{c}"), F.when(carries_out, F.col("__next_first")[c])))
+        out = out.withColumn(f"next_{c}", F.when(F.col("__more"), F.col(f"__lnext_{c}"))
+                             .when(carries_out, F.col("__next_first")[c]))
     return out.select(*df.columns, seq_col, *[f"next_{c}" for c in lead_cols])

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.exprs import clean_text
 
 
-def normalize_nulls(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Trim text columns and turn every spelling of "missing" into NULL."""
-    return df.withColumns({c: clean_text(F.col(c)) for c in cols})
+def normalize_nulls(df: DataFrame, cols: Sequence[str], also: tuple[str, ...] = ()) -> DataFrame:
+    """Trim text columns and turn every spelling of "missing", and those in ``also``, into NULL."""
+    return df.withColumns({c: clean_text(F.col(c), also) for c in cols})
 
 
 def decode(code: Column, rules: Mapping[str, str], default: str | None = None) -> Column:

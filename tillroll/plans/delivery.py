@@ -191,6 +191,13 @@ SELECT d.pizza_id, r.pizza_name, count(*) AS delivered FROM dlines d LEFT JOIN r
 """
 
 
+def type_by_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pizzas of each type that every customer ordered, delivered or not."""
+    per = read_table(spark, sf_dir, "customer_orders").groupBy("customer_id", "pizza_id").agg(F.count(F.lit(1)).alias("pizzas"))
+    names = _recipes(spark, sf_dir).select("pizza_id", "pizza_name")
+    return per.join(names, "pizza_id", "left").select("customer_id", "pizza_id", "pizza_name", "pizzas")
+
+
 def changes_by_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delivered pizzas with and without changes per customer."""
     has_ex, has_extra = F.size("exclusions") > 0, F.size("extras") > 0

@@ -219,6 +219,22 @@ p AS (SELECT m.month_year, count(*) FILTER (WHERE ids.sparse) AS removed, count(
 SELECT month_year, removed, total, """ + ratio_sql("removed", "total") + " AS pct FROM p WHERE removed > 0"
 
 
+def sparse_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Metric rows and interests that pruning sparse interests removes in total."""
+    rows = _metrics(spark, sf_dir).filter(F.col("interest_id").isNotNull()).groupBy("interest_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("month_year").alias("dated_rows"))
+    return rows.filter(F.col("dated_rows") < SPARSE_BELOW).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("removed_rows"),
+        F.count(F.lit(1)).alias("removed_interests"))
+
+
+def enriched(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every metric row with its interest's name, summary and dates (NULL if the map lacks it)."""
+    known = read_table(spark, sf_dir, "interest_map").withColumnRenamed("id", "interest_id")
+    return _metrics(spark, sf_dir).join(known, "interest_id", "left").select(
+        *METRIC_COLUMNS, "interest_name", "interest_summary", "created_at", "last_modified")
+
+
 def kept_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct non-sparse interests per month."""
     kept = pruned_rows(_metrics(spark, sf_dir)).filter(F.col("month_year").isNotNull())

@@ -48,6 +48,13 @@ def favourite_items(sales: DataFrame, menu: DataFrame) -> DataFrame:
     return counts.withColumn("__top", top).filter(F.col("amount") == F.col("__top")).drop("__top")
 
 
+def first_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """The first product each customer bought: earliest date, then smallest product id."""
+    bought = purchases(sales, menu).filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    first = F.min(F.struct("order_date", "product_id", "product_name"))
+    return bought.groupBy("customer_id").agg(first.alias("first")).select("customer_id", "first.*")
+
+
 def first_after_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Per member, the first product bought on or after joining and the last before.
 

@@ -84,6 +84,14 @@ def plan_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_written(spark, path)
 
 
+def journey(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each customer's plans in order, as text with their start dates."""
+    valid, _ = split_valid(_subs(spark, sf_dir))
+    steps = F.sort_array(F.collect_list(F.struct("start_date", "plan_id", plan_name().alias("plan"))))
+    text = F.transform(steps, lambda s: F.concat_ws(" ", s["plan"], F.date_format(s["start_date"], "yyyy-MM-dd")))
+    return valid.groupBy("customer_id").agg(F.array_join(text, ", ").alias("journey"))
+
+
 _HISTORY_SQL = """
 WITH v AS (SELECT DISTINCT customer_id, plan_id, start_date FROM subscriptions
            WHERE customer_id IS NOT NULL AND start_date IS NOT NULL AND plan_id BETWEEN 0 AND 4),
@@ -324,7 +332,8 @@ def payments(spark: SparkSession, sf_dir: str, year: int = 2020) -> DataFrame:
     periods = hist.filter(F.col("start_date") <= last_day)
     due = periods.select("customer_id", "plan_id", "start_date",
                          F.explode(F.sequence(F.col("start_date"), last_day, step)).alias("payment_date"))
-    due = due.filter(F.col("payment_date") >= F.lit(year_start))
+    # December's payments can still be credited against January's.
+    due = due.filter(F.col("payment_date") >= F.add_months(F.lit(year_start), -1))
     # Position within the customer's payments, computed on range partitions.
     ordered = sequence_within(due, "customer_id", ["payment_date", "plan_id"], ["payment_date", "plan_id"],
                               seq_col="payment_order")
@@ -335,7 +344,11 @@ def payments(spark: SparkSession, sf_dir: str, year: int = 2020) -> DataFrame:
                 .select("customer_id", F.col("next_payment_date").alias("payment_date"),
                         F.col("next_plan_id").alias("plan_id"), F.lit(True).alias("after_basic"))
                 .dropDuplicates(["customer_id", "payment_date", "plan_id"]))
-    rows = ordered.join(credited, ["customer_id", "payment_date", "plan_id"], "left")
+    early = F.col("payment_date") < F.lit(year_start)
+    before = ordered.filter(early).groupBy("customer_id").agg(F.count(F.lit(1)).cast("int").alias("before"))
+    rows = (ordered.filter(~early).join(credited, ["customer_id", "payment_date", "plan_id"], "left")
+            .join(before, "customer_id", "left")
+            .withColumn("payment_order", F.col("payment_order") - F.coalesce("before", F.lit(0))))
     credit = F.coalesce(F.col("after_basic"), F.lit(False)) & (F.col("payment_date") == F.col("start_date"))
     price = plan_price()
     amount = F.when(credit, price - F.lit("9.90").cast("decimal(10,2)")).otherwise(price)

@@ -16,6 +16,7 @@ from tillroll.functions.exprs import month_start, round_half_up, round_ratio, sa
 from tillroll.functions.sqltext import ratio_sql, round_sql
 from tillroll.operators.core import ranked_top
 from tillroll.operators.funnel import AD_CLICK, AD_IMPRESSION, CART_ADD, PURCHASE, VIEW, product_funnel
+from tillroll.operators.events import interval_at
 from tillroll.session import output_dir
 from tillroll.sources.tables import read_table
 from tillroll.sources.writers import read_written, write_table
@@ -222,6 +223,16 @@ def visit_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_written(spark, path)
 
 
+def campaign_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write and return the visit summary with the campaign that ran when each visit started."""
+    visits = visit_summary_of(_events(spark, sf_dir), _pages(spark, sf_dir), read_table(spark, sf_dir, "web_users"))
+    rows = interval_at(visits, "visit_id", "visit_start_time", read_table(spark, sf_dir, "campaigns"),
+                       ["campaign_id", "campaign_name"], "start_date", "end_date", "campaign_id")
+    cols = [*VISIT_COLUMNS[:6], "campaign_id", "campaign_name", *VISIT_COLUMNS[6:]]
+    path = write_table(rows.select(*cols), output_dir(spark, sf_dir, "web_campaign_visits"))
+    return read_written(spark, path)
+
+
 VISIT_SUMMARY_SQL = """
 WITH e AS (SELECT DISTINCT * FROM page_events),
 u AS (SELECT cookie_id, min(user_id) AS user_id FROM web_users WHERE cookie_id IS NOT NULL GROUP BY 1),

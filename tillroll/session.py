@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -38,11 +38,14 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    This is ``spark.checkpoint.dir`` as configured on the session; the
-    warehouse folder is used only when no checkpoint folder is configured.
+    This is ``spark.checkpoint.dir`` as configured on the session.  A local
+    session without one uses its warehouse folder; a cluster must have one,
+    since its machines don't see each other's folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -50,10 +53,10 @@ def shared_root(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, source_dir: str, name: str) -> str:
     """Deterministic location of a job's output table.
 
-    The path depends only on the input folder and the table name, so a rerun
-    after a failure overwrites the same table instead of adding a copy.
+    The path depends only on the input folder as given and the table name, so
+    a rerun from any working directory finds the same place.
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/tillroll/{tag}/{name}"
 
 

@@ -14,6 +14,7 @@ _DDL = {
     "page_events": "visit_id string, cookie_id string, page_id bigint, event_type int, "
                    "sequence_number int, event_time timestamp_ntz",
     "page_hierarchy": "page_id bigint, page_name string, product_category string, product_id bigint",
+    "campaigns": "campaign_id bigint, campaign_name string, start_date timestamp_ntz, end_date timestamp_ntz",
     "web_users": "user_id bigint, cookie_id string, start_date timestamp_ntz",
     # Bank accounts and node allocations.
     "customer_transactions": "customer_id bigint, txn_date date, txn_type string, txn_amount bigint",

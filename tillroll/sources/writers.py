@@ -1,15 +1,22 @@
-"""Writing result tables so that a rerun after a failure gives the same table."""
+"""Writing result tables, each run beside the earlier ones.
+
+A table's folder holds a ``run=<id>`` folder for every run and a ``published``
+list of the complete ones.  Results that an earlier run returned stay readable,
+and a job that stops half way leaves the published table as it was.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier run's files.
+    """Write ``df`` as the newest run of the table at ``path`` and return the run's folder.
 
-    Overwrite mode makes the job idempotent: a job stopped half way and run
-    again leaves exactly one copy of every row.  Partition columns let later
+    The run is published after its last file is written.  Partition columns let later
     readers prune whole folders (for example by day or year).  Rows are
     rebalanced by the partition columns first, so each folder gets a few
     files rather than one per task; adaptive execution splits a folder
@@ -17,11 +24,20 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
+    run = f"{path}/run={time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    writer.parquet(run)
+    published = df.sparkSession.createDataFrame([(run, time.time_ns())], "run string, at long")
+    published.coalesce(1).write.mode("append").parquet(f"{path}/published")
+    return run
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path`` as its latest complete run left it."""
+    latest = spark.read.schema("run string, at long").parquet(f"{path}/published").orderBy("at", ascending=False).first()
+    return spark.read.parquet(latest.run)
 
 
 def read_written(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -29,23 +29,23 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int = 1,
-                 file_glob: str | None = None) -> DataFrame:
-    """Read a folder of Parquet files as a stream, a bounded number of files per batch.
+def stream_table(spark: SparkSession, source: str, name: str, batch_bytes: int = 8 << 30) -> DataFrame:
+    """Read Parquet files as a stream of batches of about ``batch_bytes``.
 
-    ``file_glob`` restricts the stream to matching file names, for folders
-    that hold several tables side by side.
+    ``source`` is a folder of files, or a pattern such as that of :func:`table_source`.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(source)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
 
-def balance_stream(spark: SparkSession, source: str, out: str, file_glob: str | None = None) -> DataFrame:
+def table_source(folder: str, name: str) -> str:
+    """A pattern that finds a table stored as one file as well as one stored as a folder of files."""
+    return f"{folder}/{name}.parque[t]"
+
+
+def balance_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Running balance, count and last date per customer from a transaction stream."""
     _use_rocksdb(spark)
-    txns = stream_table(spark, source, "customer_transactions", file_glob=file_glob)
+    txns = stream_table(spark, source, "customer_transactions")
     per = signed_amount(txns).groupBy("customer_id").agg(
         F.sum("amount").cast("bigint").alias("balance"), F.count(F.lit(1)).alias("txn_count"),
         F.max("txn_date").alias("last_txn_date"))
@@ -56,29 +56,19 @@ def balance_stream(spark: SparkSession, source: str, out: str, file_glob: str |
 
 def bank_balance_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running balances over the transactions table read as a stream."""
-    return balance_stream(spark, sf_dir, output_dir(spark, sf_dir, "bank_balance_stream"),
-                          file_glob="customer_transactions.parquet")
+    return balance_stream(spark, table_source(sf_dir, "customer_transactions"), output_dir(spark, sf_dir, "bank_balance_stream"))
 
 
-def event_counts_stream(spark: SparkSession, source: str, out: str, file_glob: str | None = None,
-                        lateness: str | None = None) -> DataFrame:
+def event_counts_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Distinct events per hour window and type from an event stream.
 
     Exact repeats are dropped with streaming deduplication on all columns.
-    By default there is no watermark: the state keeps every distinct row,
-    which is what counting resent rows once however late they arrive
-    requires.  With ``lateness`` (e.g. ``"7 days"``) the state is bounded:
-    repeats are remembered only within that horizon and rows later than it
-    are dropped, a trade-off for very large streams.
+    There is no watermark: the state keeps every distinct row, which is what
+    counting resent rows once however late they arrive requires.
     """
     _use_rocksdb(spark)
-    events = stream_table(spark, source, "page_events", file_glob=file_glob).filter(F.col("event_time").isNotNull())
-    if lateness:
-        # Watermarks need a zoned timestamp; the copy only drives state eviction.
-        events = (events.withColumn("__seen", F.col("event_time").cast("timestamp"))
-                  .withWatermark("__seen", lateness).dropDuplicatesWithinWatermark().drop("__seen"))
-    else:
-        events = events.dropDuplicates()
+    events = stream_table(spark, source, "page_events").filter(F.col("event_time").isNotNull())
+    events = events.dropDuplicates()
     counts = events.groupBy(F.window("event_time", "1 hour").alias("w"), "event_type").agg(
         F.count(F.lit(1)).alias("events"))
     flat = counts.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "event_type", "events")
@@ -89,12 +79,11 @@ def event_counts_stream(spark: SparkSession, source: str, out: str, file_glob: s
 
 def web_event_counts_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly event counts over the page events table read as a stream."""
-    return event_counts_stream(spark, sf_dir, output_dir(spark, sf_dir, "web_event_counts_stream"),
-                               file_glob="page_events.parquet")
+    return event_counts_stream(spark, table_source(sf_dir, "page_events"), output_dir(spark, sf_dir, "web_event_counts_stream"))
 
 
 def visit_summary_stream(spark: SparkSession, source: str, pages: DataFrame, users: DataFrame,
-                         out: str, file_glob: str | None = None) -> DataFrame:
+                         out: str) -> DataFrame:
     """Visit summaries kept current as page events stream in.
 
     Deduplication and the per-visit aggregate run as stateful streaming
@@ -102,7 +91,7 @@ def visit_summary_stream(spark: SparkSession, source: str, pages: DataFrame, use
     user table before being upserted.
     """
     _use_rocksdb(spark)
-    events = stream_table(spark, source, "page_events", file_glob=file_glob).dropDuplicates()
+    events = stream_table(spark, source, "page_events").dropDuplicates()
     per_visit = visit_aggregate(events, pages)
     run_to_end(per_visit, f"{out}/table", f"{out}/_checkpoint", finish=lambda b: attach_users(b, users))
     return read_current(spark, f"{out}/table", ["visit_id"], VISIT_COLUMNS)
@@ -110,10 +99,9 @@ def visit_summary_stream(spark: SparkSession, source: str, pages: DataFrame, use
 
 def web_visit_summary_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Visit summaries over the page events table read as a stream."""
-    return visit_summary_stream(spark, sf_dir, read_table(spark, sf_dir, "page_hierarchy"),
+    return visit_summary_stream(spark, table_source(sf_dir, "page_events"), read_table(spark, sf_dir, "page_hierarchy"),
                                 read_table(spark, sf_dir, "web_users"),
-                                output_dir(spark, sf_dir, "web_visit_summary_stream"),
-                                file_glob="page_events.parquet")
+                                output_dir(spark, sf_dir, "web_visit_summary_stream"))
 
 
 # Reference SQL for the final state once every row has been read.
