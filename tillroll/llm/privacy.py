@@ -103,11 +103,14 @@ def revealing_terms(docs: DataFrame, identifiers: DataFrame, least_share: float
     """
     around = F.concat_ws(" \n ", F.lit(""), "before", "after", F.lit(""))
     whole_words = F.lit(TERM.replace("|^)", ")").replace("|$)", ")"))
-    near = identifiers.select("kind", "value", F.xxhash64("before", "after").alias("context"),
+    near = identifiers.select("doc_id", "key", "kind", "value", F.xxhash64("before", "after").alias("context"),
                               F.explode(F.array_distinct(F.regexp_extract_all(F.lower(around), whole_words, F.lit(0)))).alias("term"))
-    company = checkpointed(near.groupBy("term", "kind", "value", "context").agg(F.count("*").alias("n"))
-                           .groupBy("term", "kind", "value").agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
-                           .where(F.col("contexts") >= least_contexts))
+    company = (near.groupBy("term", "kind", "value", "context").agg(F.count("*").alias("n"))
+               .groupBy("term", "kind", "value").agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
+               .where(F.col("contexts") >= least_contexts))
+    # A term is in at least as many documents as it stands near identifiers in: this spares counting common words.
+    seen = near.select("term", "doc_id", "key").distinct().groupBy("term").agg(F.count("*").alias("least_docs"))
+    company = checkpointed(company.join(seen, "term").where(F.col("together") >= least_share * F.col("least_docs")))
     held = _with_terms(docs, company)
     if held is None:
         return None
