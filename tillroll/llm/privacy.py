@@ -160,7 +160,7 @@ def without_private_data(docs: DataFrame, **thresholds) -> DataFrame:
     for kind in IDENTIFIERS:
         found, gaps = _found(F.col("text"), kind)
         rows = rows.withColumn("found", found)
-        mark = lambda m: F.when(_holds(kind, m), f"[{kind.upper()}]").otherwise(m)
+        mark = lambda m: F.when(m.isNotNull() & _holds(kind, m), f"[{kind.upper()}]").otherwise(m)
         rows = rows.withColumn("text", F.when(F.size("found") > 0, F.array_join(F.transform(
             gaps, lambda g, i: F.concat(g, F.coalesce(mark(F.get("found", i)), F.lit("")))), "")).otherwise(F.col("text")))
     either = F.concat(F.lit("(?iu)" + TERM.split(r"\p{L}")[0] + "(?:"), "terms", F.lit(")" + TERM.split("{4,40}")[1]))
