@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.shared import documents, text_key
+from tillroll.llm.shared import checkpointed, documents, text_key
 
 #: Characters written in place of Latin letters: digits and signs, then Cyrillic and Greek look-alikes.
 #: i and l fold to one letter, since 1 stands for either.
@@ -91,18 +91,19 @@ def _fitted_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     return tuple(beta)
 
 
-def learn_lexicon(labelled: DataFrame, sample_docs: int = 30_000, least_share: float = 0.03, least_weight: float = 1.5) -> Lexicon:
-    """Learn terms, exception phrases and the score's curve from documents (doc_id, text, toxic 0 or 1).
+def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_docs: int = 30_000, least_share: float = 0.03, least_weight: float = 1.5) -> Lexicon:
+    """Learn terms, exception phrases and the score's curve from documents (doc_id, text) and labels (doc_id, toxic 0 or 1).
 
-    About ``sample_docs`` rows, chosen by a hash of doc_id, are used at any corpus size; equal
-    texts count once.  A term's weight is the log of how much more often toxic documents hold it;
+    About ``sample_docs`` labels, chosen by a hash of doc_id, are used at any corpus size, which
+    bounds what every task holds of them; equal texts count once.  A term's weight is the log of how much more often toxic documents hold it;
     terms need ``least_weight`` and that share of the toxic documents.  A two-word phrase with a
     term is an exception if it mostly occurs in documents that aren't toxic.
     """
-    labelled = labelled.where(F.col("toxic").isNotNull() & F.col("text").isNotNull())
+    labelled = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     ticket = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000))
-    chosen = (labelled.where(ticket < int(1_000_000 * min(1.0, sample_docs / max(labelled.count(), 1))))
-              .select("text", F.col("toxic").cast("int").alias("toxic"), text_key("text").alias("key")).dropDuplicates(["key"]))
+    drawn = labelled.where(ticket < int(1_000_000 * min(1.0, sample_docs / max(labelled.count(), 1))))
+    chosen = checkpointed(docs.where(F.col("text").isNotNull()).join(F.broadcast(drawn), "doc_id")
+                          .select("text", "toxic", text_key("text").alias("key")).dropDuplicates(["key"]))
 
     @F.pandas_udf("array<string>")
     def terms(text: pd.Series) -> pd.Series:
@@ -171,6 +172,6 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
     docs = documents(spark, folder).select("doc_id", "text", held_out.alias("held_out"))
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    lexicon = learn_lexicon(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    lexicon = learn_lexicon(docs.where(~F.col("held_out")), labels)
     return score_toxicity(docs, lexicon).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
