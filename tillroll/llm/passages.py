@@ -19,6 +19,8 @@ BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 1 << 64)
 #: Suffixes handed on at once.
 AT_ONCE = 1 << 14
+#: Parts that suffixes with one beginning are dealt to, since a passage can be in a third of all documents.
+PARTS = 16
 
 _SUFFIXES = "row long, doc_id long, at int, key long, before binary, after binary"
 
@@ -145,9 +147,10 @@ def repeated_passages(docs: DataFrame, length: int = 50, window: int = 16) -> Da
     met = staged(kept.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
         _neighbours(length, window), f"{_SUFFIXES}, begin int, end int, settled boolean"), "suffixes")
 
-    open_keys = met.where("not settled").select("key").distinct()
+    open_keys = met.where("not settled").select("key").distinct().withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     back = F.col("back")
-    passages = (met.join(open_keys, "key", "left_semi")
+    passages = (met.withColumn("part", F.pmod(F.hash("row", "at"), F.lit(PARTS))).join(open_keys, ["key", "part"], "left_semi")
                 .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(beside))))
                 .where((F.octet_length("before") >= 2 * back) & (F.octet_length("after") >= 2 * (beside - back)))
                 .select("row", "doc_id", (F.col("at") - back).alias("begin"), "settled",
