@@ -14,7 +14,7 @@ import pytest
 from tillroll.session import build_session
 
 TABLES = [
-    "page_events", "page_hierarchy", "web_users", "customer_transactions", "customer_nodes",
+    "page_events", "page_hierarchy", "campaigns", "web_users", "customer_transactions", "customer_nodes",
     "subscriptions", "weekly_sales", "customer_orders", "runner_orders", "pizza_recipes",
     "interest_metrics", "interest_map", "region", "nation", "customer", "supplier", "part",
     "orders", "lineitem",

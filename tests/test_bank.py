@@ -20,6 +20,7 @@ CASES = [
     (bank.monthly_balance, bank.MONTHLY_BALANCE_SQL),
     (bank.balance_growth, bank.BALANCE_GROWTH_SQL),
     (bank.allocation_days, bank.ALLOCATION_DAYS_SQL),
+    (bank.storage_needs, bank.STORAGE_NEEDS_SQL),
 ]
 
 

@@ -8,7 +8,7 @@ from tests.helpers import spark_rows
 from tillroll.functions.exprs import parse_id_list
 from tillroll.operators.events import interval_at
 from tillroll.operators.sequence import sequence_within
-from tillroll.plans import delivery, interest, loyalty, subs, web
+from tillroll.plans import bank, delivery, interest, loyalty, subs, web
 from tillroll.sources.writers import read_published, read_written, write_table
 
 DAY = dt.date
@@ -49,10 +49,30 @@ def test_journey_lists_plans_in_order(spark, tmp_path):
 def test_latest_started_interval_counts(spark):
     visits = spark.createDataFrame([(i,) for i in (0, 2, 5, 9, 10)], "t int")
     spans = spark.createDataFrame([(3, "a", 1, 9), (2, "b", 5, 5), (1, "c", 5, 7), (4, "never", 9, 2)], "id int, name string, lo int, hi int")
-    got = spark_rows(interval_at(visits, "t", "t", spans, ["id", "name"], "lo", "hi", "id").orderBy("t"))
+    got = spark_rows(interval_at(visits, "t", spans, ["id", "name"], "lo", "hi", "id").orderBy("t"))
     assert got == [(0, None, None), (2, 3, "a"), (5, 1, "c"), (9, 3, "a"), (10, None, None)]
 
 
+def test_later_steps_need_rising_numbers(spark, tmp_path):
+    _saved(spark, tmp_path, "page_hierarchy", [(1, "Tea", "Drinks", 10), (2, "Checkout", None, None)],
+           "page_id bigint, page_name string, product_category string, product_id bigint")
+    steps = {"all": [(1, 1), (1, 2), (2, 1), (2, 3)], "late cart": [(1, 1), (2, 1), (1, 2), (2, 3)],
+             "cart first": [(1, 2), (1, 1), (2, 1), (2, 3)], "early purchase": [(1, 1), (1, 2), (2, 3), (2, 1)], "home": [(2, 4)]}
+    rows = [(v, "c", page, kind, i, dt.datetime(2020, 1, 1)) for v, own in steps.items() for i, (page, kind) in enumerate(own)]
+    _saved(spark, tmp_path, "page_events", rows + rows[:3], "visit_id string, cookie_id string, page_id bigint, event_type int, "
+           "sequence_number int, event_time timestamp_ntz")
+    got = spark_rows(web.funnel_fallout(spark, str(tmp_path)))
+    assert [r[2] for r in got] == [5, 4, 3, 2, 1] and [r[3] for r in got] == [None, 20.0, 25.0, 33.33, 50.0]
+
+
+def test_storage_follows_balances_through_idle_months(spark, tmp_path):
+    _saved(spark, tmp_path, "customer_transactions", [(1, DAY(2020, 1, 31), "deposit", 60), (1, DAY(2020, 3, 2), "purchase", 90),
+                                                      (2, DAY(2020, 3, 1), "deposit", 5)],
+           "customer_id bigint, txn_date date, txn_type string, txn_amount bigint")
+    got = spark_rows(bank.storage_needs(spark, str(tmp_path)).orderBy("month"))
+    assert got == [(DAY(2020, 1, 1), 0, 0.0, 60), (DAY(2020, 2, 1), 60, 2.0, 60), (DAY(2020, 3, 1), 60, 60.0, 65)]
+
+
 def test_campaign_summary_keeps_every_visit(spark, sf_dir):
     assert web.campaign_summary(spark, sf_dir).drop("campaign_id", "campaign_name").exceptAll(
         web.visit_summary(spark, sf_dir)).count() == 0

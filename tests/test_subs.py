@@ -23,6 +23,7 @@ CASES = [
     (subs.transitions, subs.TRANSITIONS_SQL),
     (subs.payments, subs.PAYMENTS_SQL),
     (subs.monthly_revenue, subs.MONTHLY_REVENUE_SQL),
+    (subs.cohort_retention, subs.COHORT_RETENTION_SQL),
 ]
 
 

@@ -28,6 +28,8 @@ CASES = [
     (web.cart_to_purchase, web.CART_TO_PURCHASE_SQL),
     (web.ingest_events, web.INGEST_EVENTS_SQL),
     (web.nightly_refresh, web.NIGHTLY_REFRESH_SQL),
+    (web.campaign_effect, web.CAMPAIGN_EFFECT_SQL),
+    (web.funnel_fallout, web.FUNNEL_FALLOUT_SQL),
 ]
 
 

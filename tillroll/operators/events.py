@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,17 +33,17 @@ def score(df: DataFrame, by: Sequence[str], amount: Column, rules: Sequence[tupl
     return df.groupBy(*by).agg(F.sum(mult * amount).cast("bigint").alias(out))
 
 
-def interval_at(df: DataFrame, key: str, at: str, intervals: DataFrame, cols: list[str], start: str, end: str,
+def interval_at(df: DataFrame, at: str, intervals: DataFrame, cols: Sequence[str], start: str, end: str,
                 tie: str) -> DataFrame:
     """Add ``cols`` of the interval that contains the moment ``at``, both ends included.
 
-    Of several intervals the latest to start counts, then the smallest ``tie``; without one
-    the columns are NULL.  ``key`` identifies a row of ``df``.  ``intervals`` is a small,
-    fixed table such as a calendar, which every task holds.
+    Of several intervals the latest to start counts, then the smallest ``tie`` (a number);
+    without one the columns are NULL.  ``intervals`` is a small, fixed table such as a
+    calendar: it becomes one list that every row looks through, so no row is joined or moved.
     """
-    names = [f"__{c}" for c in intervals.columns]
-    held = F.broadcast(intervals.toDF(*names))
-    joined = df.join(held, F.col(at).between(F.col(f"__{start}"), F.col(f"__{end}")), "left")
-    best = Window.partitionBy(key).orderBy(F.desc(f"__{start}"), f"__{tie}")
-    return (joined.withColumn("__nth", F.row_number().over(best)).where("__nth = 1")
-            .select(*df.columns, *[F.col(f"__{c}").alias(c) for c in cols]))
+    held = intervals.agg(F.collect_list(F.struct(
+        F.col(start).alias("start"), (-F.col(tie)).alias("order"), F.col(end).alias("end"),
+        F.struct(*cols).alias("cols")))).scalar()
+    best = F.array_max(F.filter("__held", lambda i: F.col(at).between(i["start"], i["end"])))
+    return df.withColumn("__held", held).withColumn("__best", best).select(
+        *df.columns, *[F.col("__best")["cols"][c].alias(c) for c in cols])

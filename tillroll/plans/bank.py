@@ -260,6 +260,56 @@ t AS (SELECT count(*) AS customers,
 SELECT customers, growing, """ + ratio_sql("growing", "customers") + " AS pct FROM t"
 
 
+def storage_needs(spark: SparkSession, sf_dir: str, days: int = 30) -> DataFrame:
+    """Storage per month if customers get it by their last balance, their recent average or their peak.
+
+    A balance holds from one day with transactions to the next, so each such stretch
+    adds its share to every month it touches; days are never listed one by one.
+    Negative figures of a customer count as 0.
+    """
+    txns = signed_amount(read_table(spark, sf_dir, "customer_transactions")).filter(F.col("txn_date").isNotNull())
+    daily = txns.groupBy("customer_id", F.col("txn_date").alias("first")).agg(F.sum("amount").alias("net"))
+    w = Window.partitionBy("customer_id").orderBy("first")
+    runs = (daily.withColumn("end", txns.agg(F.last_day(F.max("txn_date"))).scalar())
+            .withColumn("last", F.coalesce(F.date_sub(F.lead("first").over(w), 1), F.col("end")))
+            .withColumn("balance", F.sum("net").over(w)))
+    touched = F.sequence(month_start(F.col("first")), month_start(F.least(F.date_add("last", days), F.col("end"))),
+                         F.expr("INTERVAL 1 MONTH"))
+    runs = runs.select("customer_id", "first", "last", "balance", F.explode(touched).alias("month"))
+    eve = F.date_sub("month", 1)
+    recent = F.datediff(F.least("last", eve), F.greatest("first", F.date_sub("month", days))) + 1
+    per = runs.groupBy("customer_id", "month").agg(
+        F.max(F.when(eve.between(F.col("first"), F.col("last")), F.col("balance"))).alias("eve"),
+        F.sum(F.col("balance") * F.greatest(recent, F.lit(0))).alias("recent"),
+        F.max(F.when(F.col("last") >= F.col("month"), F.col("balance"))).alias("peak"))
+    total = {c: F.sum(F.greatest(F.col(c), F.lit(0))) for c in ("eve", "recent", "peak")}
+    return per.groupBy("month").agg(
+        total["eve"].cast("bigint").alias("by_month_end"),
+        (total["recent"].cast("double") / days).alias("by_average"),
+        total["peak"].cast("bigint").alias("by_peak"))
+
+
+STORAGE_NEEDS_SQL = """
+WITH s AS (
+  SELECT customer_id, txn_date AS day,
+         CASE lower(trim(txn_type)) WHEN 'deposit' THEN txn_amount
+              WHEN 'purchase' THEN -txn_amount WHEN 'withdrawal' THEN -txn_amount END AS amount
+  FROM customer_transactions WHERE customer_id IS NOT NULL AND txn_date IS NOT NULL),
+net AS (SELECT customer_id, day, sum(amount) AS net FROM s WHERE amount IS NOT NULL GROUP BY 1, 2),
+span AS (SELECT date_trunc('month', min(day))::DATE AS lo, last_day(max(day)) AS hi FROM net),
+days AS (SELECT unnest(generate_series(lo - 31, hi, INTERVAL 1 DAY))::DATE AS day FROM span),
+months AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MONTH))::DATE AS month FROM span),
+bal AS (SELECT customer_id, day, sum(coalesce(net, 0)) OVER (PARTITION BY customer_id ORDER BY day) AS b
+        FROM (SELECT DISTINCT customer_id FROM net) CROSS JOIN days LEFT JOIN net USING (customer_id, day)),
+per AS (SELECT month, customer_id, max(b) FILTER (WHERE day = month - 1) AS e,
+               avg(b) FILTER (WHERE day < month) AS a, max(b) FILTER (WHERE day >= month) AS p
+        FROM months JOIN bal ON day BETWEEN month - 30 AND last_day(month) GROUP BY 1, 2)
+SELECT month, sum(greatest(e, 0))::BIGINT AS by_month_end, sum(greatest(a, 0))::DOUBLE AS by_average,
+       sum(greatest(p, 0))::BIGINT AS by_peak
+FROM per GROUP BY month
+"""
+
+
 OPEN_END = "9999-12-31"
 
 

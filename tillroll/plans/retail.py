@@ -155,3 +155,22 @@ def product_dimension(nodes: DataFrame, prices: DataFrame) -> DataFrame:
     return (flat.join(prices, flat["product_id"] == prices["id"], "left")
             .select("product_id", "price", name.alias("product_name"), "category_id", "category_name",
                     "segment_id", "segment_name"))
+
+
+def monthly_report(lines: DataFrame) -> DataFrame:
+    """Transactions, quantity, revenue and discount per month: in total, and by category, segment and product.
+
+    ``lines`` needs a ``month`` column besides the usual ones; lines without a month form a
+    month of their own.  Missing quantities, prices and discounts count as 0.
+    """
+    keys = ["month", "category", "segment", "prod_id"]
+    levels = {"total": 1, "category": 2, "segment": 3, "product": 4}
+    sets = lines.groupingSets([[F.col(k) for k in keys[:n]] for n in levels.values()], *keys)
+    level = F.element_at(F.array(*map(F.lit, levels)), 4 - F.bit_count(F.grouping_id()))
+    money = F.sum(_revenue() * F.col("discount"))
+    return sets.agg(
+        level.alias("level"), F.count_distinct("txn_id").alias("transactions"),
+        F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("quantity"),
+        F.coalesce(F.sum(_revenue()), F.lit(0)).cast("bigint").alias("revenue"),
+        (F.coalesce(money, F.lit(0)).cast("double") / 100.0).alias("discount")).select(
+        "month", "level", "category", "segment", "prod_id", "transactions", "quantity", "revenue", "discount")

@@ -400,3 +400,39 @@ SELECT date_trunc('month', payment_date)::DATE AS month, count(*) AS payments, c
        sum(amount)::DECIMAL(20,2) AS revenue
 FROM pay GROUP BY 1
 """
+
+
+def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of each month's new customers who hold a paid plan at the end of every later month.
+
+    Each customer is reduced to the plan held at the end of the months with a change;
+    gains and losses of paying customers are then added up along each cohort's months.
+    """
+    valid, _ = split_valid(_subs(spark, sf_dir))
+    valid = valid.withColumn("month", month_start(F.col("start_date")))
+    held = valid.groupBy("customer_id", "month").agg(F.max_by("plan_id", F.struct("start_date", "plan_id")).alias("plan"))
+    w = Window.partitionBy("customer_id").orderBy("month")
+    pays = F.col("plan").isin(BASIC, PRO_MONTHLY, PRO_ANNUAL).cast("int")
+    moves = held.select("month", F.first("month").over(w).alias("cohort"),
+                        (pays - F.lag(pays, 1, 0).over(w)).alias("gain"))
+    changes = moves.groupBy("cohort", "month").agg(F.sum("gain").alias("gain"), F.count(F.lit(1)).alias("n"))
+    cohorts = (changes.filter(F.col("cohort") == F.col("month")).select("cohort", F.col("n").alias("customers"))
+               .withColumn("last", valid.agg(F.max("month")).scalar()))
+    grid = cohorts.select("cohort", "customers", F.posexplode(
+        F.sequence("cohort", "last", F.expr("INTERVAL 1 MONTH"))).alias("months_since", "month"))
+    so_far = Window.partitionBy("cohort").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    paying = F.coalesce(F.sum("gain").over(so_far), F.lit(0)).cast("bigint")
+    return (grid.join(changes.drop("n"), ["cohort", "month"], "left").withColumn("paying", paying)
+            .select("cohort", "months_since", "customers", "paying",
+                    round_ratio(F.col("paying"), F.col("customers"), 1).alias("pct")))
+
+
+COHORT_RETENTION_SQL = _HISTORY_SQL + """,
+c AS (SELECT customer_id, date_trunc('month', min(start_date))::DATE AS cohort FROM v GROUP BY 1),
+g AS (SELECT customer_id, cohort, unnest(range(0, datediff('month', cohort, (SELECT max(start_date) FROM v)) + 1)) AS i FROM c),
+p AS (SELECT g.customer_id, cohort, i, arg_max(plan_id, (start_date, plan_id)) AS plan
+      FROM g JOIN v ON v.customer_id = g.customer_id AND start_date <= last_day((cohort + to_months(i::INT))::DATE)
+      GROUP BY 1, 2, 3),
+t AS (SELECT cohort, i::INT AS months_since, count(*) AS customers, count(*) FILTER (WHERE plan IN (1, 2, 3)) AS paying
+      FROM p GROUP BY 1, 2)
+SELECT *, """ + ratio_sql("paying", "customers", 1) + " AS pct FROM t"

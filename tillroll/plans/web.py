@@ -9,6 +9,9 @@ cookies to users.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -223,16 +226,32 @@ def visit_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_written(spark, path)
 
 
-def campaign_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write and return the visit summary with the campaign that ran when each visit started."""
+def _campaign_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
     visits = visit_summary_of(_events(spark, sf_dir), _pages(spark, sf_dir), read_table(spark, sf_dir, "web_users"))
-    rows = interval_at(visits, "visit_id", "visit_start_time", read_table(spark, sf_dir, "campaigns"),
+    return interval_at(visits, "visit_start_time", read_table(spark, sf_dir, "campaigns"),
                        ["campaign_id", "campaign_name"], "start_date", "end_date", "campaign_id")
+
+
+def campaign_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write and return the visit summary with the campaign that ran when each visit started."""
+    rows = _campaign_visits(spark, sf_dir)
     cols = [*VISIT_COLUMNS[:6], "campaign_id", "campaign_name", *VISIT_COLUMNS[6:]]
     path = write_table(rows.select(*cols), output_dir(spark, sf_dir, "web_campaign_visits"))
     return read_written(spark, path)
 
 
+def campaign_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Purchases and activity of visits with an ad click, only an impression or neither, per campaign."""
+    contact = F.when(F.col("clicks") > 0, "click").when(F.col("impressions") > 0, "impression").otherwise("none")
+    per = _campaign_visits(spark, sf_dir).groupBy("campaign_id", contact.alias("contact")).agg(
+        F.min("campaign_name").alias("campaign_name"), F.count(F.lit(1)).alias("visits"),
+        F.count_distinct("user_id").alias("users"), F.sum("purchase").cast("bigint").alias("purchases"),
+        F.avg("page_views").alias("avg_page_views"), F.avg("cart_adds").alias("avg_cart_adds"))
+    return per.select("campaign_id", "contact", "campaign_name", "visits", "users", "purchases",
+                      round_ratio(F.col("purchases"), F.col("visits")).alias("purchase_pct"),
+                      "avg_page_views", "avg_cart_adds")
+
+
 VISIT_SUMMARY_SQL = """
 WITH e AS (SELECT DISTINCT * FROM page_events),
 u AS (SELECT cookie_id, min(user_id) AS user_id FROM web_users WHERE cookie_id IS NOT NULL GROUP BY 1),
@@ -250,9 +269,63 @@ SELECT v.visit_id, u.user_id, visit_start_time, page_views, cart_adds, purchase,
 FROM v LEFT JOIN u USING (cookie_id)
 """
 
+CAMPAIGN_EFFECT_SQL = "WITH s AS (" + VISIT_SUMMARY_SQL + """),
+m AS (SELECT s.*, (SELECT arg_max(campaign_id, (start_date, -campaign_id)) FROM campaigns
+                   WHERE s.visit_start_time BETWEEN start_date AND end_date) AS campaign_id FROM s),
+t AS (SELECT campaign_id, CASE WHEN clicks > 0 THEN 'click' WHEN impressions > 0 THEN 'impression' ELSE 'none' END AS contact,
+             count(*) AS visits, count(DISTINCT user_id) AS users, sum(purchase)::BIGINT AS purchases,
+             avg(page_views) AS avg_page_views, avg(cart_adds) AS avg_cart_adds FROM m GROUP BY 1, 2)
+SELECT campaign_id, contact, (SELECT min(campaign_name) FROM campaigns c WHERE c.campaign_id = t.campaign_id) AS campaign_name,
+       visits, users, purchases, """ + ratio_sql("purchases", "visits") + " AS purchase_pct, avg_page_views, avg_cart_adds FROM t"
+
 # ---------------------------------------------------------------- funnel
 
 
+STEPS = ["visit", "product view", "cart add", "checkout", "purchase"]
+
+
+def funnel_fallout(spark: SparkSession, sf_dir: str, checkout: str = "Checkout") -> DataFrame:
+    """Visits that get from arrival through view, cart and checkout to a purchase, and the loss at each step.
+
+    A visit's first product view and last purchase bound the steps between them, so two
+    aggregates per visit settle their order and no visit's events are sorted or collected.
+    """
+    pages = F.broadcast(_pages(spark, sf_dir).groupBy("page_id").agg(
+        F.max(F.col("product_id").isNotNull()).alias("product"), F.max(F.col("page_name") == checkout).alias("checkout")))
+    events = (read_table(spark, sf_dir, "page_events").filter(F.col("visit_id").isNotNull())
+              .select("visit_id", "page_id", "event_type", F.col("sequence_number").alias("at")).join(pages, "page_id", "left"))
+    at = lambda kind, *more: F.when(reduce(and_, more, F.col("event_type") == kind), F.col("at"))
+    ends = events.groupBy("visit_id").agg(F.min(at(VIEW, F.col("product"))).alias("view"), F.max(at(PURCHASE)).alias("buy"))
+    inner = events.join(ends, "visit_id").groupBy("visit_id", "view").agg(
+        F.min(at(CART_ADD, F.col("product"), F.col("at") > F.col("view"))).alias("add"),
+        F.max(at(VIEW, F.col("checkout"))).alias("out"),
+        F.max(at(VIEW, F.col("checkout"), F.col("at") < F.col("buy"))).alias("out_before_buy"))
+    reached = [F.lit(True), F.col("view").isNotNull(), F.col("add").isNotNull(), F.col("out") > F.col("add"),
+               F.col("out_before_buy") > F.col("add")]
+    counts = inner.agg(*[F.count_if(r).alias(f"n{i}") for i, r in enumerate(reached)])
+    rows = F.array(*[F.struct(
+        F.lit(i + 1).alias("step"), F.lit(name).alias("step_name"), F.col(f"n{i}").alias("visits"),
+        (round_ratio(F.col(f"n{i - 1}") - F.col(f"n{i}"), F.col(f"n{i - 1}")) if i else F.lit(None).cast("double"))
+        .alias("fallout_pct")) for i, name in enumerate(STEPS)])
+    return counts.select(F.inline(rows))
+
+
+FUNNEL_FALLOUT_SQL = """
+WITH e AS (SELECT visit_id, event_type AS t, sequence_number AS q,
+                  page_id IN (SELECT page_id FROM page_hierarchy WHERE product_id IS NOT NULL) AS product,
+                  page_id IN (SELECT page_id FROM page_hierarchy WHERE page_name = 'Checkout') AS checkout
+           FROM page_events WHERE visit_id IS NOT NULL),
+a AS (SELECT visit_id, min(q) AS q FROM e WHERE t = 1 AND product AND q IS NOT NULL GROUP BY 1),
+b AS (SELECT visit_id, min(e.q) AS q FROM e JOIN a USING (visit_id) WHERE t = 2 AND product AND e.q > a.q GROUP BY 1),
+c AS (SELECT visit_id, min(e.q) AS q FROM e JOIN b USING (visit_id) WHERE t = 1 AND checkout AND e.q > b.q GROUP BY 1),
+d AS (SELECT visit_id, min(e.q) AS q FROM e JOIN c USING (visit_id) WHERE t = 3 AND e.q > c.q GROUP BY 1),
+n AS (SELECT 1 AS step, 'visit' AS step_name, count(DISTINCT visit_id) AS visits FROM e
+      UNION ALL SELECT 2, 'product view', count(*) FROM a UNION ALL SELECT 3, 'cart add', count(*) FROM b
+      UNION ALL SELECT 4, 'checkout', count(*) FROM c UNION ALL SELECT 5, 'purchase', count(*) FROM d),
+p AS (SELECT *, lag(visits) OVER (ORDER BY step) AS had FROM n)
+SELECT step, step_name, visits, CASE WHEN had IS NOT NULL THEN """ + ratio_sql("had - visits", "had") + " END AS fallout_pct FROM p"
+
+
 def funnel_of(events: DataFrame, pages: DataFrame) -> DataFrame:
     """The product funnel from repeat-free events."""
     return product_funnel(events, product_pages(pages)).select(*FUNNEL_COLUMNS)
