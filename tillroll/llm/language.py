@@ -98,7 +98,7 @@ def _logs(by_lang: list[dict[str, int]]) -> tuple[dict[str, int], np.ndarray]:
 def fit_languages(docs: DataFrame, sample_docs: int = 6_000, least: int = 2) -> LanguageModel | None:
     """Learn word and n-gram frequencies from labelled documents (text, lang, doc_id).
 
-    About ``sample_docs`` rows, chosen by a hash of doc_id and text, are used; this bounds
+    About ``sample_docs`` rows, chosen by a hash of doc_id, are used; this bounds
     the model, and the words that the driver holds, at any corpus size.  Words seen fewer
     than ``least`` times in a language are left out.  None if there is nothing to learn from.
     """
