@@ -8,7 +8,7 @@ from tests.helpers import spark_rows
 from tillroll.functions.exprs import parse_id_list
 from tillroll.operators.events import interval_at
 from tillroll.operators.sequence import sequence_within
-from tillroll.plans import bank, delivery, interest, loyalty, subs, web
+from tillroll.plans import bank, delivery, interest, loyalty, retail, subs, web
 from tillroll.sources.writers import read_published, read_written, write_table
 
 DAY = dt.date
@@ -73,6 +73,25 @@ def test_storage_follows_balances_through_idle_months(spark, tmp_path):
     assert got == [(DAY(2020, 1, 1), 0, 0.0, 60), (DAY(2020, 2, 1), 60, 2.0, 60), (DAY(2020, 3, 1), 60, 60.0, 65)]
 
 
+def test_retention_follows_cohorts_to_the_last_month(spark, tmp_path):
+    _saved(spark, tmp_path, "subscriptions", [(1, 0, DAY(2020, 1, 30)), (1, 1, DAY(2020, 2, 6)), (1, 4, DAY(2020, 3, 1)),
+                                              (1, 2, DAY(2020, 4, 30)), (2, 3, DAY(2020, 1, 1)), (3, 0, DAY(2020, 4, 1))],
+           "customer_id bigint, plan_id int, start_date date")
+    got = spark_rows(subs.cohort_retention(spark, str(tmp_path)).orderBy("cohort", "months_since"))
+    january = [(DAY(2020, 1, 1), i, 2, n, 50.0 * n) for i, n in enumerate([1, 2, 1, 2])]
+    assert got == [*january, (DAY(2020, 4, 1), 0, 1, 0, 0.0)]
+
+
+def test_monthly_report_keeps_missing_groups_apart_from_totals(spark):
+    lines = spark.createDataFrame([(1, 7, "a", None, 2, 10, 50, DAY(2020, 1, 1)), (1, 8, "a", "s", 1, None, 10, DAY(2020, 1, 1)),
+                                   (2, 7, None, None, 3, 1, None, None)],
+                                  "txn_id long, prod_id long, category string, segment string, qty int, price int, discount int, month date")
+    got = spark_rows(retail.monthly_report(lines))
+    assert (DAY(2020, 1, 1), "total", None, None, None, 1, 3, 20, 10.0) in got
+    assert (DAY(2020, 1, 1), "segment", "a", None, None, 1, 2, 20, 10.0) in got
+    assert [r[5:] for r in got if r[0] is None] == [(1, 3, 3, 0.0)] * 4 and len(got) == 4 + 6
+
+
 def test_campaign_summary_keeps_every_visit(spark, sf_dir):
     assert web.campaign_summary(spark, sf_dir).drop("campaign_id", "campaign_name").exceptAll(
         web.visit_summary(spark, sf_dir)).count() == 0
