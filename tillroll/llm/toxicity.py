@@ -91,12 +91,16 @@ def _fitted_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     return tuple(beta)
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_docs: int = 30_000, least_share: float = 0.03, least_weight: float = 1.5) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_docs: int = 30_000, least_docs: int = 3, least_weight: float = 1.5,
+                  least_evidence: float = 10.83) -> Lexicon:
     """Learn terms, exception phrases and the score's curve from documents (doc_id, text) and labels (doc_id, toxic 0 or 1).
 
     About ``sample_docs`` labels, chosen by a hash of doc_id, are used at any corpus size, which
     bounds what every task holds of them; equal texts count once.  A term's weight is the log of how much more often toxic documents hold it;
-    terms need ``least_weight`` and that share of the toxic documents.  A two-word phrase with a
+    terms need ``least_weight`` and ``least_docs`` toxic documents, however many others there are, so that
+    those of a rare language count too.  ``least_evidence`` is the likelihood ratio statistic that a
+    term needs against chance; words that toxic documents hold as often by luck exceed 10.83 once in 1,000.
+    Words are counted as folded, so disguised spellings add up.  A two-word phrase with a
     term is an exception if it mostly occurs in documents that aren't toxic.
     """
     labelled = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -107,13 +111,16 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_docs: int = 30_000,
 
     @F.pandas_udf("array<string>")
     def terms(text: pd.Series) -> pd.Series:
-        return pd.Series([sorted({w for w in map(_bare, t.lower().split()) if 3 <= len(w) <= 40}) for t in text])
+        return pd.Series([sorted({folded(w) for w in map(_bare, t.lower().split()) if 3 <= len(w) <= 40}) for t in text])
 
     totals = chosen.groupBy("toxic").count().collect()
     toxic, clean = (sum(r["count"] for r in totals if r["toxic"] == y) for y in (1, 0))
+    held, expected = F.col("bad") + F.col("good"), toxic / max(1, toxic + clean)
+    surprise = lambda n, share: F.when(n > 0, n * F.log(n / held / share)).otherwise(0.0) if share else F.lit(0.0)
+    evidence = 2 * (surprise(F.col("bad"), expected) + surprise(F.col("good"), 1 - expected))
     seen = (chosen.select("toxic", F.explode(terms("text")).alias("term")).groupBy("term")
             .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-            .where(F.col("bad") >= max(2, least_share * toxic)).collect())
+            .where((F.col("bad") >= least_docs) & (evidence >= least_evidence)).collect())
     weights = {r.term: float(np.log((r.bad + 0.5) / (toxic + 1)) - np.log((r.good + 0.5) / (clean + 1))) for r in seen}
     draft = Lexicon({t: w for t, w in weights.items() if w >= least_weight})
 
