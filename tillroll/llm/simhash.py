@@ -111,8 +111,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, seed: in
     """The group of near duplicates that each document belongs to.
 
     ``docs`` needs doc_id and text.  Returns doc_id, key (hash of the text), fingerprint
-    (long) and component_id, the smallest doc_id that links of ``radius`` differing bits
-    or fewer lead to.  A text with fewer than ``shingle`` words is one shingle; one without
+    (long), root (the fingerprint that stands for the group) and component_id, the smallest
+    doc_id that links of ``radius`` differing bits or fewer lead to.  A text with fewer than ``shingle`` words is one shingle; one without
     words, or null, has fingerprint 0 and is linked like any other.  Repeated rows each
     get their row, other columns are ignored, an empty table gives an empty one.
     """
@@ -123,19 +123,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, seed: in
     rooted = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "low")
     lowest = rooted.groupBy("root").agg(F.min("low").alias("component_id"))
-    return marked.join(rooted.join(lowest, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "key", "fingerprint", "component_id")
+    return marked.join(rooted.join(lowest, "root").select("fingerprint", "root", "component_id"), "fingerprint").select(
+        "doc_id", "key", "fingerprint", "root", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """Keep one document of each group: the one with the smallest doc_id (of repeated rows, one)."""
-    groups = near_duplicates(docs, shingle, radius)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
-        F.min("key").alias("its")).withColumnRenamed("component_id", "kept_id")
+    """Keep one row of each group: one with the smallest doc_id, or with none if no row has one."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("lost"), "doc_id", "key", "n")).alias("first")
+    kept = checkpointed(near_duplicates(docs, shingle, radius).groupBy("root", "doc_id", "key").agg(F.count("*").alias("n"))
+                        .groupBy("root").agg(first).select(
+                            F.col("first.doc_id").alias("kept_id"), F.col("first.key").alias("its"), F.col("first.n").alias("n")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("of"),
                        text_key("text").alias("key"))
-    joined = rows.join(kept, F.col("of").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("its")), "left_semi")
-    return joined.select("row.*")
+    matching = lambda some: rows.join(some, F.col("of").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("its")), "left_semi")
+    repeated = kept.where("n > 1")
+    if repeated.isEmpty():
+        return matching(kept).select("row.*")
+    # Only repeated rows are shuffled with their texts.
+    return matching(kept.where("n = 1")).unionByName(matching(repeated).dropDuplicates(["of", "key"])).select("row.*")
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:
