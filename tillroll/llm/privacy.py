@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.graph import connected_components
 from tillroll.llm.shared import checkpointed, documents, text_key
 
 #: Patterns of the direct identifiers, in the order in which spans with one start are listed.  They find
@@ -23,8 +24,8 @@ IDENTIFIERS = {
 _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 #: A word of letters between white space, quotes and punctuation.
 TERM = r"(?<=[\x20\x09-\x0D(\"']|^)\p{L}{4,40}(?=[.,;:!?)\"']{0,3}(?:[\x20\x09-\x0D]|$))"
-#: Characters on either side of an identifier in which terms count as its company.
-NEAR = 60
+#: Samples of a text's three-word runs, and runs in each; texts that share a whole sample are near copies.
+SAMPLES, RUNS = 8, 6
 #: Slots of the filter that singles out words which may be candidate terms.
 SLOTS = 1 << 18
 
@@ -56,8 +57,8 @@ def _with_starts(pieces: DataFrame) -> DataFrame:
 def find_identifiers(docs: DataFrame) -> DataFrame:
     """A row for each direct identifier in the texts.
 
-    Returns doc_id, key (hash of the text), kind, value, start, size (code points), before
-    and after (its surroundings).  Equal rows of ``docs`` count once.
+    Returns doc_id, key (hash of the text), kind, value, start and size (code points).
+    Equal rows of ``docs`` count once.
     """
     rows = docs.select("doc_id", text_key("text").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     parts = []
@@ -67,11 +68,32 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
         gaps = F.col(f"{kind}_gaps")
         parts.append(F.transform(f"{kind}_found", lambda m, i: F.struct(
             F.lit(kind).alias("kind"), i.alias("nth"), F.length(F.get(gaps, i)).alias("gap"), F.length(m).alias("size"),
-            _holds(kind, m).alias("holds"), m.alias("value"), F.right(F.get(gaps, i), F.lit(NEAR)).alias("before"),
-            F.left(F.get(gaps, i + 1), F.lit(NEAR)).alias("after"))))
+            _holds(kind, m).alias("holds"), m.alias("value"))))
     pieces = rows.select("doc_id", "key", F.explode(F.concat(*parts)).alias("m")).select("doc_id", "key", "m.*", F.lit("").alias("what"))
-    return _with_starts(pieces.distinct()).where("holds").select(
-        "doc_id", "key", "kind", "value", "start", "size", "before", "after")
+    return _with_starts(pieces.distinct()).where("holds").select("doc_id", "key", "kind", "value", "start", "size")
+
+
+def _terms() -> Column:
+    """The different terms of ``text``, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
+
+
+def _origins(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """key and origin for each text whose hash is in ``keys``; near copies have one origin.
+
+    The smallest hashes of a text's three-word runs, by several hash functions, are its
+    samples: texts that differ in few words share one, others next to never do.
+    """
+    texts = docs.select(text_key("text").alias("key"), "text").join(keys.select("key").distinct(), "key", "left_semi")
+    words = texts.select("key", F.split(F.lower("text"), r"[\x20\x09-\x0D]+").alias("words"))
+    runs = words.select("key", F.array_distinct(F.transform("words", lambda w, i: F.xxhash64(
+        w, F.get("words", i + 1), F.get("words", i + 2)))).alias("runs"))
+    sample = lambda n: F.xxhash64(F.lit(n), F.slice(F.sort_array(F.transform("runs", lambda h: F.xxhash64(h, F.lit(n)))), 1, RUNS))
+    samples = checkpointed(runs.select("key", F.explode(F.array(*[sample(n) for n in range(SAMPLES)])).alias("sample")).distinct())
+    links = samples.join(samples.groupBy("sample").agg(F.min("key").alias("low")), "sample")
+    roots = connected_components(links.select(F.col("key").alias("a"), F.col("low").alias("b")))
+    return checkpointed(samples.select("key").distinct().join(roots, F.col("key") == F.col("node"), "left")
+                        .select("key", F.coalesce("root", "key").alias("origin")))
 
 
 def _with_terms(docs: DataFrame, terms: DataFrame) -> DataFrame | None:
@@ -88,38 +110,45 @@ def _with_terms(docs: DataFrame, terms: DataFrame) -> DataFrame | None:
     for row in used:
         slots[row.slot] = 1
     maybe = lambda word: F.substring(F.lit(slots), (slot(word) + 1).cast("int"), F.lit(1)) == F.lit(bytearray(b"\1"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    return docs.select("doc_id", text_key("text").alias("key"), "text", F.explode(F.filter(words, maybe)).alias("term"))
+    return docs.select("doc_id", text_key("text").alias("key"), "text", F.explode(F.filter(_terms(), maybe)).alias("term"))
 
 
 def revealing_terms(docs: DataFrame, identifiers: DataFrame, least_share: float = 0.5, least_bits: float = 3.0,
-                    least_contexts: int = 3) -> DataFrame | None:
+                    least_docs: int = 3) -> DataFrame | None:
     """Where terms occur that give an identifier away: doc_id, key, term, nth, gap, size; None if there are none.
 
-    A term keeps an identifier's company if it stands near it in ``least_contexts`` different
-    surroundings (copies of one passage count once).  It reveals the identifier if that share
-    of all documents with the term have the two together, and if seeing the term makes the
+    A term and an identifier count as together wherever one document holds both, however far apart.
+    They must be together in ``least_docs`` documents, near copies counted once.  The term reveals the
+    identifier if that share of all documents with the term have both, and if seeing the term makes the
     identifier 2 ** ``least_bits`` times likelier than it is in the corpus.
     """
-    around = F.concat_ws(" \n ", F.lit(""), "before", "after", F.lit(""))
-    whole_words = F.lit(TERM.replace("|^)", ")").replace("|$)", ")"))
-    near = identifiers.select("doc_id", "key", "kind", "value", F.xxhash64("before", "after").alias("context"),
-                              F.explode(F.array_distinct(F.regexp_extract_all(F.lower(around), whole_words, F.lit(0)))).alias("term"))
-    company = (near.groupBy("term", "kind", "value", "context").agg(F.count("*").alias("n"))
-               .groupBy("term", "kind", "value").agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
-               .where(F.col("contexts") >= least_contexts))
-    # A term is in at least as many documents as it stands near identifiers in: this spares counting common words.
-    seen = near.select("term", "doc_id", "key").distinct().groupBy("term").agg(F.count("*").alias("least_docs"))
-    company = checkpointed(company.join(seen, "term").where(F.col("together") >= least_share * F.col("least_docs")))
+    # Rarer identifiers lack support, and commoner ones can't become so much likelier.
+    known = identifiers.select("doc_id", "key", "kind", "value").distinct().groupBy("kind", "value").agg(F.count("*").alias("known"))
+    total = docs.count()
+    known = known.where(F.col("known").between(least_docs, total / 2**least_bits))
+    holders = checkpointed(identifiers.select("key", "kind", "value").distinct().join(known, ["kind", "value"]))
+    if holders.isEmpty():
+        return None
+    origins = _origins(docs, holders)
+    spread = holders.join(origins, "key").groupBy("kind", "value").agg(F.count_distinct("origin").alias("most")).where(
+        F.col("most") >= least_docs)
+    holders = checkpointed(holders.join(spread, ["kind", "value"]))
+    # A term in more documents than its identifiers' spread allows can't reveal one: this spares pairing common words.
+    words = (docs.select(text_key("text").alias("key"), "text")
+             .join(holders.groupBy("key").agg(F.max("most").alias("most")), "key").select("key", "most", F.explode(_terms()).alias("term")))
+    company = checkpointed(words.join(origins, "key").groupBy("term").agg(F.count_distinct("origin").alias("seen"), F.max("most").alias("most"))
+                           .where((F.col("seen") >= least_docs) & (F.col("seen") * least_share <= F.col("most"))))
     held = _with_terms(docs, company)
     if held is None:
         return None
-    spread = held.groupBy("term").agg(F.count("*").alias("docs"))
-    known = identifiers.groupBy("kind", "value").agg(F.count("*").alias("known"))
-    share = F.least(F.col("together") / F.col("docs"), F.lit(1.0))
-    revealing = checkpointed(company.join(spread, "term").join(known, ["kind", "value"])
-                             .where((share >= least_share) & (F.log2(share * docs.count() / F.col("known")) >= least_bits))
-                             .select("term").distinct())
+    held = checkpointed(held.select("key", "term").distinct().join(company.select("term"), "term"))
+    held = held.join(_origins(docs, held), "key")
+    docs_with = held.groupBy("term").agg(F.count_distinct("origin").alias("docs"))
+    pairs = (held.join(docs_with, "term").join(holders, "key").where(F.col("docs") * least_share <= F.col("most"))
+             .groupBy("term", "docs", "kind", "value", "known").agg(F.count_distinct("origin").alias("together")))
+    share = F.col("together") / F.col("docs")
+    revealing = checkpointed(pairs.where((F.col("together") >= least_docs) & (share >= least_share)
+                                         & (F.log2(share * total / F.col("known")) >= least_bits)).select("term").distinct())
     held = _with_terms(docs, revealing)
     if held is None:
         return None
