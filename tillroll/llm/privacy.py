@@ -22,8 +22,9 @@ IDENTIFIERS = {
 }
 #: A character that each kind must contain, looked for first.
 _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
-#: A word of letters between white space, quotes and punctuation.
-TERM = r"(?<=[\x20\x09-\x0D(\"']|^)\p{L}{4,40}(?=[.,;:!?)\"']{0,3}(?:[\x20\x09-\x0D]|$))"
+#: A run of letters, with their marks, and what bounds it.
+TERM = r"\p{L}[\p{L}\p{M}]*+"
+_BEFORE, _AFTER = r"(?iu)(?<![\p{L}\p{M}])", r"(?![\p{L}\p{M}])"
 #: Samples of a text's three-word runs, and runs in each; texts that share a whole sample are near copies.
 SAMPLES, RUNS = 8, 6
 #: Slots of the filter that singles out words which may be candidate terms.
@@ -73,9 +74,16 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     return _with_starts(pieces.distinct()).where("holds").select("doc_id", "key", "kind", "value", "start", "size")
 
 
+def _outside(text: Column) -> Column:
+    """``text`` with spaces in place of e-mail addresses, the only identifiers with letters."""
+    found, gaps = _found(text, "email")
+    blank = lambda gap, match: F.concat(gap, F.coalesce(F.repeat(F.lit(" "), F.length(match)), F.lit("")))
+    return F.when(text.contains("@"), F.array_join(F.zip_with(gaps, found, blank), "")).otherwise(text)
+
+
 def _terms() -> Column:
-    """The different terms of ``text``, in lower case."""
-    return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
+    """The different terms of ``text`` outside identifiers, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(_outside(F.col("text"))), F.lit(TERM), F.lit(0)))
 
 
 def _origins(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -152,8 +160,8 @@ def revealing_terms(docs: DataFrame, identifiers: DataFrame, least_share: float
     held = _with_terms(docs, revealing)
     if held is None:
         return None
-    pattern = F.concat(F.lit("(?iu)" + TERM.split(r"\p{L}")[0]), F.col("term"), F.lit(TERM.split("{4,40}")[1]))
-    places = held.select("doc_id", "key", "term", F.transform(F.split("text", pattern, -1), F.length).alias("gaps")).distinct()
+    pattern = F.concat(F.lit(_BEFORE), F.col("term"), F.lit(_AFTER))
+    places = held.select("doc_id", "key", "term", F.transform(F.split(_outside(F.col("text")), pattern, -1), F.length).alias("gaps")).distinct()
     return (places.join(revealing, "term", "left_semi")
             .select("doc_id", "key", "term", F.posexplode(F.slice("gaps", F.lit(1), F.size("gaps") - 1)).alias("nth", "gap"))
             .withColumn("size", F.length("term")))
@@ -192,7 +200,8 @@ def without_private_data(docs: DataFrame, **thresholds) -> DataFrame:
         mark = lambda m: F.when(m.isNotNull() & _holds(kind, m), f"[{kind.upper()}]").otherwise(m)
         rows = rows.withColumn("text", F.when(F.size("found") > 0, F.array_join(F.transform(
             gaps, lambda g, i: F.concat(g, F.coalesce(mark(F.get("found", i)), F.lit("")))), "")).otherwise(F.col("text")))
-    either = F.concat(F.lit("(?iu)" + TERM.split(r"\p{L}")[0] + "(?:"), "terms", F.lit(")" + TERM.split("{4,40}")[1]))
+    marks = "|".join(IDENTIFIERS).upper()  # as just put in: no terms
+    either = F.concat(F.lit(rf"{_BEFORE}(?!(?<=\[)(?-i:{marks})\])(?:"), "terms", F.lit(")" + _AFTER))
     text = F.when(F.col("terms").isNotNull(), F.regexp_replace("text", either, F.lit("[TERM]"))).otherwise(F.col("text"))
     new = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
     return rows.withColumn("clean", text).select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
