@@ -15,7 +15,7 @@ from tillroll.session import build_session
 
 TABLES = [
     "page_events", "page_hierarchy", "campaigns", "web_users", "customer_transactions", "customer_nodes",
-    "subscriptions", "weekly_sales", "customer_orders", "runner_orders", "pizza_recipes",
+    "subscriptions", "weekly_sales", "customer_orders", "runner_orders", "pizza_recipes", "runners",
     "interest_metrics", "interest_map", "region", "nation", "customer", "supplier", "part",
     "orders", "lineitem",
 ]

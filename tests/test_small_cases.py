@@ -126,3 +126,10 @@ def test_an_earlier_run_stays_readable(spark, tmp_path):
     first = read_written(spark, write_table(spark.range(3), str(tmp_path / "t")))
     write_table(spark.range(5), str(tmp_path / "t"))
     assert first.count() == 3 and read_published(spark, str(tmp_path / "t")).count() == 5
+
+
+def test_couriers_sign_up_when_they_register(spark, tmp_path):
+    rows = [(1, DAY(2021, 1, 7)), (1, DAY(2021, 1, 7)), (2, DAY(2021, 1, 8)), (3, DAY(2020, 12, 31)), (4, None), (5, DAY(2021, 1, 1))]
+    _saved(spark, tmp_path, "runners", rows, "runner_id bigint, registration_date date")
+    assert set(spark_rows(delivery.weekly_signups(spark, str(tmp_path)))) == {
+        (DAY(2021, 1, 1), 2), (DAY(2021, 1, 8), 1), (DAY(2020, 12, 25), 1), (None, 1)}

@@ -574,24 +574,20 @@ SELECT revenue, round(cost, 2)::DOUBLE AS distance_cost, round(revenue - cost, 2
 """
 
 
-def weekly_signups(spark: SparkSession, sf_dir: str, start: dt.date = dt.date(2020, 1, 1)) -> DataFrame:
+def weekly_signups(spark: SparkSession, sf_dir: str, start: dt.date = dt.date(2021, 1, 1)) -> DataFrame:
     """Courier sign-ups per 7-day period counted from ``start``.
 
-    A courier's sign-up is taken as the order time of the first order
-    assigned to them (trips joined to order lines at order grain).
+    Each courier counts once, on their first registration date; earlier dates
+    get earlier periods, and couriers without a date a row with a null week_start.
     Output: week_start (start + 7k), runners.
     """
-    trips = _trips(spark, sf_dir).select("order_id", "runner_id")
-    times = (read_table(spark, sf_dir, "customer_orders").groupBy("order_id")
-             .agg(F.min("order_time").alias("order_time")))
-    first = trips.join(times, "order_id").groupBy("runner_id").agg(F.min("order_time").alias("signed_up"))
+    first = read_table(spark, sf_dir, "runners").groupBy("runner_id").agg(F.min("registration_date").alias("signed_up"))
     return time_buckets(first, "signed_up", start, 7, out="week_start", count_col="runners")
 
 
-WEEKLY_SIGNUPS_SQL = _CLEAN_SQL + """,
-t AS (SELECT order_id, min(order_time) AS order_time FROM customer_orders GROUP BY 1),
-f AS (SELECT runner_id, min(order_time) AS signed_up FROM trips JOIN t USING (order_id) GROUP BY 1)
-SELECT (DATE '2020-01-01' + 7 * floor((signed_up::DATE - DATE '2020-01-01') / 7)::INT) AS week_start,
+WEEKLY_SIGNUPS_SQL = """
+WITH f AS (SELECT runner_id, min(registration_date) AS signed_up FROM runners GROUP BY 1)
+SELECT (DATE '2021-01-01' + 7 * floor((signed_up - DATE '2021-01-01') / 7)::INT) AS week_start,
        count(*) AS runners FROM f GROUP BY 1
 """
 

@@ -30,6 +30,7 @@ _DDL = {
     "runner_orders": "order_id bigint, runner_id bigint, pickup_time string, distance string, "
                      "duration string, cancellation string",
     "pizza_recipes": "pizza_id bigint, pizza_name string, toppings string",
+    "runners": "runner_id bigint, registration_date date",
     # Monthly interest metrics.
     "interest_metrics": "interest_id bigint, month_year string, composition double, index_value double, "
                         "ranking bigint, percentile_ranking double",
