@@ -141,7 +141,7 @@ def _bitmap(hashes: DataFrame, bits: int) -> np.ndarray:
 
 
 def collocations(docs: DataFrame, longest: int = 4, least: int = 30, cover: int = 80, best: int = 2000,
-                 bits: int = 26, shard_words: int = 2_000_000) -> DataFrame:
+                 bits: int = 26, shard_words: int = 500_000) -> DataFrame:
     """Per language, the phrases of 2 to ``longest`` words that say more than their parts.
 
     Each task indexes the texts it reads in shards of about ``shard_words`` words and lists the
