@@ -17,7 +17,7 @@ TABLES = [
     "page_events", "page_hierarchy", "campaigns", "web_users", "customer_transactions", "customer_nodes",
     "subscriptions", "weekly_sales", "customer_orders", "runner_orders", "pizza_recipes", "runners",
     "interest_metrics", "interest_map", "region", "nation", "customer", "supplier", "part",
-    "orders", "lineitem",
+    "orders", "lineitem", "ratings", "product_records",
 ]
 
 

@@ -135,7 +135,7 @@ def _recipes(spark: SparkSession, sf_dir: str) -> DataFrame:
                                       parse_id_list(F.col("toppings")).alias("topping_ids")))
 
 
-_CLEAN_SQL = r"""
+CLEAN_PARTS_SQL = r"""
 WITH lines AS (
   SELECT order_id, (row_number() OVER (PARTITION BY order_id ORDER BY pizza_id NULLS FIRST,
            exclusions NULLS FIRST, extras NULLS FIRST, order_time NULLS FIRST, customer_id NULLS FIRST))::INT AS line_no,
@@ -170,11 +170,11 @@ recipes AS (
   FROM pizza_recipes)
 """
 
-CLEAN_ORDERS_SQL = _CLEAN_SQL + """
+CLEAN_ORDERS_SQL = CLEAN_PARTS_SQL + """
 SELECT order_id, line_no, customer_id, pizza_id, exclusions, extras, order_time FROM lines
 """
 
-CLEAN_TRIPS_SQL = _CLEAN_SQL + "SELECT * FROM trips"
+CLEAN_TRIPS_SQL = CLEAN_PARTS_SQL + "SELECT * FROM trips"
 
 # ---------------------------------------------------------------- orders
 
@@ -186,7 +186,7 @@ def delivered_by_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     return per.join(names, "pizza_id", "left").select("pizza_id", "pizza_name", "delivered")
 
 
-DELIVERED_BY_TYPE_SQL = _CLEAN_SQL + """
+DELIVERED_BY_TYPE_SQL = CLEAN_PARTS_SQL + """
 SELECT d.pizza_id, r.pizza_name, count(*) AS delivered FROM dlines d LEFT JOIN recipes r USING (pizza_id) GROUP BY 1, 2
 """
 
@@ -207,7 +207,7 @@ def changes_by_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count_if(has_ex & has_extra).alias("both"))
 
 
-CHANGES_BY_CUSTOMER_SQL = _CLEAN_SQL + """
+CHANGES_BY_CUSTOMER_SQL = CLEAN_PARTS_SQL + """
 SELECT customer_id,
        count(*) FILTER (WHERE len(exclusions) > 0 OR len(extras) > 0) AS changed,
        count(*) FILTER (WHERE len(exclusions) = 0 AND len(extras) = 0) AS unchanged,
@@ -289,7 +289,7 @@ def _speed_sql(distance: str, minutes: str, scale: int) -> str:
     return ratio_sql(f"round({distance} * 1000000)::BIGINT * 60", f"{minutes}::BIGINT * 1000000", scale, 1)
 
 
-_SUMMARY_SQL = """,
+SUMMARY_PARTS_SQL = """,
 po AS (SELECT order_id, min(customer_id) AS customer_id, min(order_time) AS order_time, count(*) AS pizza_count
        FROM lines GROUP BY 1),
 ch0 AS (SELECT order_id, arg_min({'runner_id': runner_id, 'pickup_time': pickup_time, 'distance_km': distance_km,
@@ -306,7 +306,7 @@ summary AS (
   FROM po JOIN ch USING (order_id))
 """
 
-ORDER_SUMMARY_SQL = _CLEAN_SQL + _SUMMARY_SQL + """
+ORDER_SUMMARY_SQL = CLEAN_PARTS_SQL + SUMMARY_PARTS_SQL + """
 SELECT order_id, customer_id, runner_id, order_time, pickup_time, mins_difference, duration, avg_speed, pizza_count
 FROM summary
 """
@@ -318,7 +318,7 @@ def pickup_minutes(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.avg("wait").cast("double").alias("avg_minutes"))
 
 
-PICKUP_MINUTES_SQL = _CLEAN_SQL + _SUMMARY_SQL + """
+PICKUP_MINUTES_SQL = CLEAN_PARTS_SQL + SUMMARY_PARTS_SQL + """
 SELECT runner_id, count(*) AS orders, avg(wait)::DOUBLE AS avg_minutes FROM summary GROUP BY 1
 """
 
@@ -329,7 +329,7 @@ def prep_by_size(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.avg("wait").cast("double").alias("avg_minutes"))
 
 
-PREP_BY_SIZE_SQL = _CLEAN_SQL + _SUMMARY_SQL + """
+PREP_BY_SIZE_SQL = CLEAN_PARTS_SQL + SUMMARY_PARTS_SQL + """
 SELECT pizza_count AS pizzas, count(*) AS orders, avg(wait)::DOUBLE AS avg_minutes FROM summary GROUP BY 1
 """
 
@@ -341,7 +341,7 @@ def distance_by_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
                                            F.avg("distance_km").cast("double").alias("avg_distance"))
 
 
-DISTANCE_BY_CUSTOMER_SQL = _CLEAN_SQL + _SUMMARY_SQL + """
+DISTANCE_BY_CUSTOMER_SQL = CLEAN_PARTS_SQL + SUMMARY_PARTS_SQL + """
 SELECT customer_id, count(*) AS orders, avg(distance_km)::DOUBLE AS avg_distance FROM summary
 WHERE distance_km IS NOT NULL GROUP BY 1
 """
@@ -361,7 +361,7 @@ def speed(spark: SparkSession, sf_dir: str) -> DataFrame:
         speed_kmh(F.col("distance_km"), F.col("duration"), 2).alias("speed"), "runner_avg_speed")
 
 
-SPEED_SQL = _CLEAN_SQL + _SUMMARY_SQL + """
+SPEED_SQL = CLEAN_PARTS_SQL + SUMMARY_PARTS_SQL + """
 SELECT order_id, runner_id, pizza_count AS pizzas, """ + _speed_sql("distance_km", "duration", 2) + """ AS speed,
        """ + round_sql("avg(distance_km * 60.0 / duration) OVER (PARTITION BY runner_id)") + """ AS runner_avg_speed
 FROM summary WHERE avg_speed IS NOT NULL
@@ -375,7 +375,7 @@ def success_by_runner(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count_distinct(F.when(~F.col("cancelled"), F.col("order_id"))).alias("delivered"))
 
 
-SUCCESS_BY_RUNNER_SQL = _CLEAN_SQL + """
+SUCCESS_BY_RUNNER_SQL = CLEAN_PARTS_SQL + """
 SELECT runner_id, count(DISTINCT order_id) FILTER (WHERE NOT cancelled) AS delivered FROM trips GROUP BY 1
 """
 
@@ -389,7 +389,7 @@ def success_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return per.withColumn("success_pct", round_ratio(F.col("delivered"), F.col("assigned"), 0).cast("bigint"))
 
 
-SUCCESS_RATE_SQL = _CLEAN_SQL + """,
+SUCCESS_RATE_SQL = CLEAN_PARTS_SQL + """,
 p AS (SELECT runner_id, count(DISTINCT order_id) AS assigned,
              count(DISTINCT order_id) FILTER (WHERE NOT cancelled AND pickup_time IS NOT NULL) AS delivered
       FROM trips GROUP BY 1)
@@ -408,7 +408,7 @@ def recipe_text(spark: SparkSession, sf_dir: str) -> DataFrame:
                           F.size(ids).cast("int").alias("topping_count"))
 
 
-RECIPE_TEXT_SQL = _CLEAN_SQL + "SELECT pizza_id, pizza_name, topping_ids, len(topping_ids)::INT AS topping_count FROM recipes"
+RECIPE_TEXT_SQL = CLEAN_PARTS_SQL + "SELECT pizza_id, pizza_name, topping_ids, len(topping_ids)::INT AS topping_count FROM recipes"
 
 
 def _top_topping(lines: DataFrame, column: str) -> DataFrame:
@@ -422,7 +422,7 @@ def top_extra(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _top_topping(_lines(spark, sf_dir), "extras")
 
 
-TOP_EXTRA_SQL = _CLEAN_SQL + """
+TOP_EXTRA_SQL = CLEAN_PARTS_SQL + """
 SELECT topping_id, count(*) AS times FROM (SELECT unnest(extras) AS topping_id FROM lines)
 GROUP BY 1 ORDER BY times DESC, topping_id LIMIT 1
 """
@@ -451,7 +451,7 @@ def order_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lines.select("order_id", "line_no", "pizza_id", label.alias("order_item"))
 
 
-ORDER_LABELS_SQL = _CLEAN_SQL + """
+ORDER_LABELS_SQL = CLEAN_PARTS_SQL + """
 SELECT l.order_id, l.line_no, l.pizza_id,
        r.pizza_name
        || CASE WHEN len(exclusions) > 0 THEN ' - Exclude ' || array_to_string(list_sort(list_distinct(exclusions)), ', ')
@@ -510,7 +510,7 @@ cnt AS (
 """
 
 
-INGREDIENT_LISTS_SQL = _CLEAN_SQL + _ingredients_sql("lines") + """
+INGREDIENT_LISTS_SQL = CLEAN_PARTS_SQL + _ingredients_sql("lines") + """
 SELECT order_id, line_no, pizza_id,
        array_to_string(list_transform(ingredients, lambda s: CASE WHEN s.n > 1 THEN s.n::VARCHAR || 'x' || s.topping_id::VARCHAR
                                                            ELSE s.topping_id::VARCHAR END), ', ') AS ingredients
@@ -525,7 +525,7 @@ def ingredient_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return used.groupBy("topping_id").agg(F.count(F.lit(1)).alias("times_used"))
 
 
-INGREDIENT_USAGE_SQL = _CLEAN_SQL + _ingredients_sql("dlines") + """
+INGREDIENT_USAGE_SQL = CLEAN_PARTS_SQL + _ingredients_sql("dlines") + """
 SELECT s.topping_id, sum(s.n)::BIGINT AS times_used FROM (SELECT unnest(ingredients) AS s FROM cnt) GROUP BY 1
 """
 
@@ -541,7 +541,7 @@ def revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
                      F.sum(_price() + PRICE_PER_EXTRA * F.size("extras")).cast("bigint").alias("revenue_with_extras"))
 
 
-REVENUE_SQL = _CLEAN_SQL + """
+REVENUE_SQL = CLEAN_PARTS_SQL + """
 SELECT sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END)::BIGINT AS revenue,
        sum(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END + len(extras))::BIGINT AS revenue_with_extras
 FROM dlines
@@ -565,7 +565,7 @@ def net_profit(spark: SparkSession, sf_dir: str) -> DataFrame:
                       F.round(rev.cast("decimal(20,0)") - F.col("cost"), 2).cast("double").alias("profit"))
 
 
-NET_PROFIT_SQL = _CLEAN_SQL + """,
+NET_PROFIT_SQL = CLEAN_PARTS_SQL + """,
 d AS (SELECT order_id, arg_min({'d': distance_km}, (pickup_time, runner_id, coalesce(distance_km, 'inf'::DOUBLE), coalesce(duration_min, 2147483647))).d AS d
       FROM dtrips GROUP BY 1),
 c AS (SELECT coalesce(sum(d::DECIMAL(20,6)), 0) * 0.30 AS cost FROM d),
@@ -613,7 +613,7 @@ def refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out
 
 
-REFRESH_SQL = _CLEAN_SQL + _SUMMARY_SQL + """
+REFRESH_SQL = CLEAN_PARTS_SQL + SUMMARY_PARTS_SQL + """
 SELECT 'order_lines' AS output, (SELECT count(*) FROM lines) AS row_count
 UNION ALL SELECT 'trips', (SELECT count(*) FROM trips)
 UNION ALL SELECT 'trip_quarantine', (SELECT count(*) FROM rt) - (SELECT count(*) FROM trips)
@@ -621,20 +621,6 @@ UNION ALL SELECT 'order_summary', (SELECT count(*) FROM summary)
 """
 
 
-def store_ratings(spark: SparkSession, ratings: DataFrame, trips: DataFrame, path: str) -> DataFrame:
-    """Replace the ratings table with valid ratings and read it back.
-
-    A rating is kept when it is a whole number from 1 to 5 for a delivered
-    order; the latest write replaces the table, so reloading is idempotent.
-    """
-    delivered = delivered_trips(trips).select("order_id").distinct()
-    valid = (ratings.filter(F.col("rating").between(1, 5) & F.col("order_id").isNotNull())
-             .join(delivered, "order_id", "left_semi")
-             .dropDuplicates(["order_id"])
-             .select("order_id", F.col("rating").cast("int").alias("rating")))
-    return read_written(spark, write_table(valid, path))
-
-
 def order_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pizzas ordered, distinct orders, and the largest delivered order's size."""
     lines = _lines(spark, sf_dir)
@@ -644,7 +630,7 @@ def order_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
                      biggest.alias("max_pizzas"))
 
 
-ORDER_VOLUME_SQL = _CLEAN_SQL + """
+ORDER_VOLUME_SQL = CLEAN_PARTS_SQL + """
 SELECT count(*) AS pizzas, count(DISTINCT order_id) AS orders,
        (SELECT max(n) FROM (SELECT order_id, count(*) AS n FROM dlines GROUP BY 1)) AS max_pizzas
 FROM lines
@@ -658,7 +644,7 @@ def duration_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.withColumn("duration_range", F.col("longest") - F.col("shortest"))
 
 
-DURATION_RANGE_SQL = _CLEAN_SQL + """
+DURATION_RANGE_SQL = CLEAN_PARTS_SQL + """
 SELECT max(duration_min) AS longest, min(duration_min) AS shortest, max(duration_min) - min(duration_min) AS duration_range
 FROM dtrips
 """

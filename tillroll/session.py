@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, ANSI arithmetic, adaptive
 # execution (partition coalescing and skew-join splitting at run time).
@@ -69,3 +69,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     path = f"{shared_root(spark)}/tillroll/_rdd_checkpoints"
     sc.setCheckpointDir(path)
     return path
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, so that later steps read the same rows again."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -31,6 +31,10 @@ _DDL = {
                      "duration string, cancellation string",
     "pizza_recipes": "pizza_id bigint, pizza_name string, toppings string",
     "runners": "runner_id bigint, registration_date date",
+    "ratings": "order_id bigint, rating int, rated_at timestamp_ntz",
+    # Product tree, prices and sales lines of a shop system.
+    "product_records": "id bigint, kind string, record_time timestamp_ntz, parent_id bigint, level_text string, "
+                       "product_id bigint, price bigint, txn_id bigint, qty int, discount int",
     # Monthly interest metrics.
     "interest_metrics": "interest_id bigint, month_year string, composition double, index_value double, "
                         "ranking bigint, percentile_ranking double",
