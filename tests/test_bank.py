@@ -15,6 +15,7 @@ CASES = [
     (bank.reallocation_days, bank.REALLOCATION_DAYS_SQL),
     (bank.reallocation_percentiles, bank.REALLOCATION_PERCENTILES_SQL),
     (bank.txn_summary, bank.TXN_SUMMARY_SQL),
+    (bank.node_activity, bank.NODE_ACTIVITY_SQL),
     (bank.avg_deposits, bank.AVG_DEPOSITS_SQL),
     (bank.active_customers, bank.ACTIVE_CUSTOMERS_SQL),
     (bank.monthly_balance, bank.MONTHLY_BALANCE_SQL),

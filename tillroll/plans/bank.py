@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.exprs import month_start, round_ratio
 from tillroll.functions.sqltext import ratio_sql
 from tillroll.operators.core import dense_month_series, percentiles
+from tillroll.operators.intervals import interval_join
 from tillroll.operators.shape import crosstab, summarize
 from tillroll.session import output_dir
 from tillroll.sources.tables import read_table
@@ -260,6 +261,27 @@ t AS (SELECT count(*) AS customers,
 SELECT customers, growing, """ + ratio_sql("growing", "customers") + " AS pct FROM t"
 
 
+def node_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Transactions per region and node by where the customer's data lay on the day they were made.
+
+    Those of days without an allocation are left out; on a day in two periods they count in both.
+    """
+    txns = signed_amount(read_table(spark, sf_dir, "customer_transactions"))
+    nodes = read_table(spark, sf_dir, "customer_nodes").dropDuplicates()
+    return interval_join(txns, nodes, "txn_date", "start_date", "end_date", on=["customer_id"]).groupBy("region_id", "node_id").agg(
+        F.count(F.lit(1)).alias("transactions"), F.count_distinct("customer_id").alias("customers"),
+        F.sum("amount").cast("bigint").alias("net"))
+
+
+NODE_ACTIVITY_SQL = """
+WITH s AS (SELECT customer_id, txn_date, CASE lower(trim(txn_type)) WHEN 'deposit' THEN txn_amount
+                  WHEN 'purchase' THEN -txn_amount WHEN 'withdrawal' THEN -txn_amount END AS amount FROM customer_transactions)
+SELECT region_id, node_id, count(*) AS transactions, count(DISTINCT customer_id) AS customers, sum(amount)::BIGINT AS net
+FROM s JOIN (SELECT DISTINCT * FROM customer_nodes) n USING (customer_id)
+WHERE amount IS NOT NULL AND txn_date BETWEEN start_date AND end_date GROUP BY 1, 2
+"""
+
+
 def storage_needs(spark: SparkSession, sf_dir: str, days: int = 30) -> DataFrame:
     """Storage per month if customers get it by their last balance, their recent average or their peak.
 

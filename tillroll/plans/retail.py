@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import round_ratio
 from tillroll.operators.baskets import top_triple as _top_triple
-from tillroll.operators.core import add_share, percentiles
+from tillroll.operators.core import add_share
+from tillroll.operators.ranks import percentiles_by_rank
 
 
 def _revenue():
@@ -45,7 +46,7 @@ def penetration(lines: DataFrame) -> DataFrame:
 def revenue_quartiles(lines: DataFrame) -> DataFrame:
     """Quartiles of gross revenue per transaction (linear interpolation)."""
     per_txn = lines.groupBy("txn_id").agg(F.sum(_revenue()).alias("revenue"))
-    return percentiles(per_txn, "revenue", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return percentiles_by_rank(per_txn, "revenue", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
 
 
 def product_share(lines: DataFrame) -> DataFrame:
