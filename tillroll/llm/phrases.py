@@ -18,6 +18,8 @@ from tillroll.llm.shared import checkpointed, documents
 BREAK = b"\xff"
 PIECE_BYTES = bytes(255 if chr(b) in ".,;:!?\n\x0b\x0c\r" else b for b in range(256)).lower()
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Bits of the hashes that runs of words are first counted by.
+HASHED = 40
 
 
 class ShardIndex:
@@ -78,48 +80,41 @@ def _shards(batches: Iterator[pa.RecordBatch], depth: int, shard_words: int) ->
     yield from ((k, ShardIndex(v, depth)) for k, v in held.items())
 
 
-def _pair_keys(lang: str, index: ShardIndex) -> np.ndarray:
-    """A hash of each word in its language, to be joined to hashes of pairs."""
+def _runs(lang: str, index: ShardIndex, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length, the different runs of words: their word numbers, counts and hashes of ``HASHED`` bits."""
     seed = xxhash.xxh64_intdigest(lang.encode())
-    return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in index.words), np.uint64, len(index.words))
-
-
-def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return ((first * MIX) ^ (first >> np.uint64(31)) ^ second) * MIX
-
-
-def _pairs(shard_words: int):
-    """Hashes of words and of two words in a row with their counts, and under a null hash the words in all."""
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, index in _shards(batches, 2, shard_words):
-            keys = _pair_keys(lang, index)
-            words, sizes = index.counted(*index.extended(*index.single()), 2)
-            hashes = np.concatenate([_joined(keys[words[:, 0]], keys[words[:, 1]]), keys[1:]]).view(np.int64)
-            sizes = np.concatenate([sizes, np.bincount(index.ids)[1:], [np.count_nonzero(index.ids)]])
-            yield pa.RecordBatch.from_pydict({"lang": pa.repeat(lang, len(sizes)), "n": sizes,
-                                              "hash": pa.concat_arrays([pa.array(hashes), pa.nulls(1, pa.int64())])})
-    return pairs
+    keys = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in index.words), np.uint64, len(index.words))
+    interval, alive = index.single()
+    for length in range(1, longest + 1):
+        words, sizes = index.counted(interval, alive, length)
+        hashes = keys[words[:, 0]]
+        for column in words.T[1:]:
+            hashes = ((hashes * MIX) ^ (hashes >> np.uint64(31)) ^ keys[column]) * MIX
+        yield words, sizes, hashes >> np.uint64(64 - HASHED)
+        if length < longest:
+            interval, alive = index.extended(interval, alive)
+
+
+def _hashed(longest: int, shard_words: int):
+    """Counts of all runs of words by hash, and of each language's words in all."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, index in _shards(batches, longest, shard_words):
+            yield pa.RecordBatch.from_pydict({"lang": [lang], "n": [np.count_nonzero(index.ids)], "hash": pa.nulls(1, pa.int64())})
+            for _, sizes, hashes in _runs(lang, index, longest):
+                yield pa.RecordBatch.from_pydict({"lang": pa.nulls(len(sizes), pa.string()), "n": sizes, "hash": hashes.view(np.int64)})
+    return hashed
 
 
 def _phrases(longest: int, shard_words: int, filled: np.ndarray):
-    """Counts of frequent words, and of phrases in which every two neighbours are a frequent pair."""
+    """Words and counts of the runs whose hash the bitmap marks as frequent."""
     bits = np.uint64(8 * len(filled) - 1)
 
-    def frequent(hashes: np.ndarray) -> np.ndarray:
-        place = hashes & bits
-        return (filled[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, index in _shards(batches, longest, shard_words):
-            keys = _pair_keys(lang, index)
-            interval, alive = index.extended(*index.single())
-            alive &= frequent(_joined(keys[index.ids[index.order]], keys[index.ids[(index.order + 1) % len(index.ids)]]))
-            for length in range(2, longest + 1):
-                words, sizes = index.counted(interval, alive, length)
-                yield _named(lang, index, words, sizes)
-                interval, alive = index.extended(interval, alive)
-            words = 1 + np.flatnonzero(frequent(keys[1:]))
-            yield _named(lang, index, words[:, None], np.bincount(index.ids)[words])
+            for words, sizes, hashes in _runs(lang, index, longest):
+                place = hashes & bits
+                often = (filled[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                yield _named(lang, index, words[often], sizes[often])
     return phrases
 
 
@@ -141,14 +136,14 @@ def _bitmap(hashes: DataFrame, bits: int) -> np.ndarray:
 
 
 def collocations(docs: DataFrame, longest: int = 4, least: int = 30, cover: int = 80, best: int = 2000,
-                 bits: int = 26, shard_words: int = 500_000) -> DataFrame:
+                 bits: int = 28, shard_words: int = 500_000) -> DataFrame:
     """Per language, the phrases of 2 to ``longest`` words that say more than their parts.
 
-    Each task indexes the texts it reads in shards of about ``shard_words`` words and lists the
-    phrases found there with their counts, which are summed over all shards.  A first pass counts
-    words and pairs of them; frequent ones mark a bitmap of ``2 ** bits`` bits, so that the second pass
-    leaves out nearly all phrases that can't reach ``least`` occurrences.  A full bitmap would
-    let more of them through but change no result.
+    Each task indexes the texts it reads in shards of about ``shard_words`` words, which list all
+    runs of words with their counts.  These are first summed over all shards by a short hash;
+    the frequent ones mark a bitmap of ``2 ** bits`` bits.  A second pass then names and counts
+    exactly only runs that it marks.  Runs that share a hash, or a full bitmap, would let more of
+    them through but change no result.
 
     A phrase found ``a`` times is cut in two where the parts, found ``l`` and ``r`` times, make
     it look least like one: its score is 2000000 * a / (l + r), rounded down (ties: first cut).
@@ -160,9 +155,9 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, cover: int
     rows count each time; an empty table gives no phrases.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    pairs = checkpointed(texts.mapInArrow(_pairs(shard_words), "lang string, n long, hash long")
-                         .groupBy("lang", "hash").agg(F.sum("n").alias("n")).where(F.col("hash").isNull() | (F.col("n") >= least)))
-    filled = _bitmap(pairs.where("hash is not null"), bits)
+    hashed = checkpointed(texts.mapInArrow(_hashed(longest, shard_words), "lang string, n long, hash long")
+                          .groupBy("lang", "hash").agg(F.sum("n").alias("n")).where(F.col("hash").isNull() | (F.col("n") >= least)))
+    filled = _bitmap(hashed.where("hash is not null"), bits)
     found = checkpointed(texts.mapInArrow(_phrases(longest, shard_words, filled), "lang string, phrase string, words int, n long")
                          .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("a")).where(F.col("a") >= least))
 
@@ -181,7 +176,7 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, cover: int
               .withColumn("score", F.expr("cast(2000000 as decimal(7, 0)) * cast(a as decimal(19, 0)) div (l + r)"))
               .groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    totals = pairs.where("hash is null").select("lang", "n")
+    totals = hashed.where("hash is null").select("lang", "n")
     return (scored.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= best).join(totals, "lang")
             .select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
 
