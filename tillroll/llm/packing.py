@@ -117,12 +117,14 @@ def pack_sequences(docs: DataFrame, ranks_file: str, length: int = 2048, end_id:
     """
     with open(ranks_file, "rb") as f:
         encode = _encoder(f.read(), end_id, dims, seed)
-    encoded = staged(docs.select("doc_id", "text").mapInPandas(
-        encode, "row long, doc_id long, curve long, tokens long, ids binary"), "tokens")
-    order = encoded.select("row", "curve", "tokens", F.xxhash64("doc_id").alias("tie"))
+    # Ids pass through Python as text: pandas would turn a column with a null into floating point.
+    encoded = staged(docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(
+        encode, "row long, doc_id string, curve long, tokens long, ids binary"), "tokens")
+    order = encoded.select("row", "curve", "tokens", F.xxhash64(F.col("doc_id").cast("long")).alias("tie"))
     begins = running_start(order, ["curve", "tie", "row"], "tokens").select("row", "begin")
     return encoded.select("row", "doc_id", "tokens", "ids").join(begins, "row").mapInPandas(
-        _cut(length), "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
+        _cut(length), "doc_id string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+    ).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def default_ranks() -> str:

@@ -22,7 +22,7 @@ AT_ONCE = 1 << 14
 #: Parts that suffixes with one beginning are dealt to, since a passage can be in a third of all documents.
 PARTS = 16
 
-_SUFFIXES = "row long, doc_id long, at int, key long, before binary, after binary"
+_SUFFIXES = "row long, doc_id string, at int, key long, before binary, after binary"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -59,7 +59,7 @@ def _suffixes(length: int, window: int):
     def frame(parts: list[tuple]) -> pd.DataFrame:
         rows, ids, at, keys, before, after = zip(*parts)
         sizes = [len(p) for p in at]
-        return pd.DataFrame({"row": np.repeat(rows, sizes), "doc_id": pd.array(ids, dtype="Int64").repeat(sizes),
+        return pd.DataFrame({"row": np.repeat(rows, sizes), "doc_id": np.repeat(np.array(ids, dtype=object), sizes),
                              "at": np.concatenate(at), "key": np.concatenate(keys).view(np.int64),
                              "before": list(chain(*before)), "after": list(chain(*after))})
 
@@ -72,7 +72,7 @@ def _suffixes(length: int, window: int):
                 back, ahead, n = codes[::-1].tobytes(), codes.tobytes(), len(codes)
                 for i in range(0, len(at), AT_ONCE):
                     some = at[i:i + AT_ONCE]
-                    parts.append((row, None if pd.isna(doc_id) else int(doc_id), some, keys[i:i + AT_ONCE],
+                    parts.append((row, doc_id, some, keys[i:i + AT_ONCE],
                                   [back[2 * (n - p):2 * (n - p + beside)] for p in some.tolist()],
                                   [ahead[2 * (p + start):2 * (p + start + beside)] for p in some.tolist()]))
                     held += len(some)
@@ -143,7 +143,8 @@ def repeated_passages(docs: DataFrame, length: int = 50, window: int = 16) -> Da
     """
     beside = window - 1
     order = ["key", "after", "before", "row", "at"]
-    kept = docs.select("doc_id", "text").mapInPandas(_suffixes(length, window), _SUFFIXES)
+    # Ids pass through Python as text: pandas would turn a column with a null into floating point.
+    kept = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(_suffixes(length, window), _SUFFIXES)
     met = staged(kept.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
         _neighbours(length, window), f"{_SUFFIXES}, begin int, end int, settled boolean"), "suffixes")
 
@@ -167,7 +168,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, window: int = 16) -> Da
             .withColumn("run", F.sum("new").over(earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
             .groupBy("row", "run").agg(F.first("doc_id").alias("doc_id"), F.min("begin").alias("start"),
                                        F.max("end").alias("end"))
-            .select("doc_id", "start", "end"))
+            .select(F.col("doc_id").cast("long").alias("doc_id"), "start", "end"))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
