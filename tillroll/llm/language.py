@@ -31,16 +31,16 @@ class LanguageModel:
         self.langs, self.words, self.grams, self.table = langs, words, grams, table
 
     @classmethod
-    def from_counts(cls, counts: pd.DataFrame) -> LanguageModel:
-        """``counts``: lang, word, n."""
+    def from_counts(cls, counts: pd.DataFrame, least: int) -> LanguageModel:
+        """``counts``: lang, word, n.  All words teach spelling, those found ``least`` times are known as such."""
         by_lang = dict(sorted((lang, dict(zip(own["word"], own["n"]))) for lang, own in counts.groupby("lang")))
         spelled = []
         for words in by_lang.values():
             grams: Counter[str] = Counter()
             for word in words:  # each word once: a frequent word is no more typical in its spelling
                 grams.update(_grams(f"^{word}$", range(1, LONGEST + 1)))
-            spelled.append(grams)
-        words, word_logs = _logs(list(by_lang.values()))
+            spelled.append({gram: n for gram, n in grams.items() if n >= least})
+        words, word_logs = _logs([{word: n for word, n in own.items() if n >= least} for own in by_lang.values()])
         grams, gram_logs = _logs(spelled)
         return cls(list(by_lang), words, {g: i + len(words) for g, i in grams.items()}, np.vstack([word_logs, gram_logs]))
 
@@ -86,30 +86,35 @@ def _grams(framed: str, sizes: Iterable[int]) -> list[str]:
 
 
 def _logs(by_lang: list[dict[str, int]]) -> tuple[dict[str, int], np.ndarray]:
-    """Rows of all keys, and their log frequency in each language less its mean over languages."""
+    """Rows of all keys, and their log frequency in each language less its mean over languages.
+
+    What a language lacks has the same small frequency in all, however much is known of each.
+    """
     rows = {key: i for i, key in enumerate(dict.fromkeys(chain.from_iterable(by_lang)))}
-    table = np.full((len(rows), len(by_lang)), 0.5)
+    totals = [max(1, sum(own.values())) for own in by_lang]
+    table = np.full((len(rows), len(by_lang)), 0.5 / max(totals))
     for column, own in enumerate(by_lang):
-        table[np.fromiter((rows[k] for k in own), np.int64, len(own)), column] += np.fromiter(own.values(), float, len(own))
-    logs = np.log(table / table.sum(axis=0))
+        table[np.fromiter((rows[k] for k in own), np.int64, len(own)), column] += np.fromiter(own.values(), float, len(own)) / totals[column]
+    logs = np.log(table)
     return rows, logs - logs.mean(axis=1, keepdims=True)
 
 
-def fit_languages(docs: DataFrame, sample_docs: int = 6_000, least: int = 2) -> LanguageModel | None:
+def fit_languages(docs: DataFrame, sample_docs: int = 2_000, least: int = 2) -> LanguageModel | None:
     """Learn word and n-gram frequencies from labelled documents (text, lang, doc_id).
 
-    About ``sample_docs`` rows, chosen by a hash of doc_id, are used; this bounds
-    the model, and the words that the driver holds, at any corpus size.  Words seen fewer
-    than ``least`` times in a language are left out.  None if there is nothing to learn from.
+    About ``sample_docs`` rows of each language, chosen by a hash of doc_id, are used; this
+    bounds the model, and the words that the driver holds, at any corpus size, and a rare
+    language is learned as well as a common one.  Words and n-grams seen fewer than ``least``
+    times in a language are left out.  Runs of more than 40 letters, as in languages written
+    without spaces, count as several words.  None if there is nothing to learn from.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    rows = labelled.count()
-    ticket = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000))
-    chosen = labelled.where(ticket < int(1_000_000 * min(1.0, sample_docs / max(rows, 1))))
-    words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)[^\W\d_]+"), F.lit(0))).alias("word"))
-    counts = words.groupBy("lang", "word").agg(F.count("*").alias("n")).where((F.col("n") >= least) & (F.length("word") <= 40))
-    table = counts.toPandas()
-    return LanguageModel.from_counts(table) if len(table) else None
+    shares = labelled.groupBy("lang").agg((sample_docs / F.count("*")).alias("share"))
+    ticket = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000_000)) / 1e9
+    chosen = labelled.join(F.broadcast(shares), "lang").where(ticket < F.col("share"))
+    words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)[^\W\d_]{1,40}"), F.lit(0))).alias("word"))
+    table = words.groupBy("lang", "word").agg(F.count("*").alias("n")).toPandas()
+    return LanguageModel.from_counts(table, least) if len(table) else None
 
 
 def predict_language(docs: DataFrame, model: LanguageModel | None, text: Column | str = "text") -> DataFrame:
