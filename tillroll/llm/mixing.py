@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.draws import counts_for_row, permuted
@@ -15,6 +17,10 @@ from tillroll.llm.shared import WORD, checkpointed, documents, text_key
 
 #: Documents whose word offsets one task adds up.
 OFFSET_GROUP = 20_000
+#: Repeats of one row that one task lists.
+REPEATS = 100_000
+#: What tells one row of the documents from all others; ``copy`` numbers repeated rows from 0.
+ROW = ["doc_id", "key", "source", "copy"]
 
 
 def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float = 1.5,
@@ -70,6 +76,20 @@ def _slots(plan: pd.DataFrame, block_words: int, shard_blocks: int, seed: int):
     return of_shards, len(ends)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """All rows, with ``copy`` numbering equal ones; rows repeated very often are listed by several tasks."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("rows"))
+    first = F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1, F.lit(REPEATS).cast("long")))
+    copies = F.explode(F.sequence("first", F.least(F.col("first") + REPEATS, "rows") - 1))
+    return (counted.withColumn("first", first).repartition("doc_id", "key", "first").withColumn("copy", copies)
+            .select(*rows.columns, "copy"))
+
+
+def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """Whether two rows agree in these columns, nulls included."""
+    return reduce(and_, [left[c].eqNullSafe(right[c]) for c in columns])
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
                 block_words: int = 1024, shard_blocks: int = 4096, seed: int = 29) -> tuple[DataFrame, DataFrame]:
     """Choose which words of which documents enter a mix with set source proportions.
@@ -82,16 +102,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     then joined to slots by source and block number.
 
     Returns (sized, taken).  ``sized`` has for each document doc_id, key (hash of the
-    text), source, size (words), source_size and target; ``taken`` has doc_id, key,
-    turn (the pass), start, words (a range of the document's words), shard, slot.
-    Sources are weighed in code point order, null last, repeating ``weights``.
-    A null or empty text has size 0 and is never taken.  Exact repeats of a row count
-    once.  An empty table gives two empty ones.  The driver holds a row per source.
+    text), source, copy, size (words), source_size and target; ``taken`` has doc_id, key,
+    source, copy, turn (the pass), start, words (a range of the document's words), shard,
+    slot.  Sources are weighed in code point order, null last, repeating ``weights``.
+    A null or empty text has size 0 and is never taken.  Repeated rows are documents of
+    their own, told apart by ``copy``.  An empty table gives two empty ones.  The driver
+    holds a row per source.
     """
     spark = docs.sparkSession
-    sized = checkpointed(docs.select(
+    sized = checkpointed(_numbered(docs.select(
         "doc_id", text_key("text").alias("key"), "source",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).distinct())
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))))
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     totals.sort(key=lambda r: (r.source is None, r.source or ""))
     sizes = [r["size"] for r in totals]
@@ -103,13 +124,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     sized = sized.join(named.withColumnRenamed("source", "its"), F.col("source").eqNullSafe(F.col("its"))).drop("its")
 
     groups = 1 + sum(r.n for r in totals) // OFFSET_GROUP
-    grouped = sized.where("size > 0").withColumn("group", F.pmod(F.xxhash64("doc_id", "key"), F.lit(groups)))
+    grouped = sized.where("size > 0").withColumn("group", F.pmod(F.xxhash64("doc_id", "key", "copy"), F.lit(groups)))
     starts = (grouped.groupBy("s", "group").agg(F.sum("size").alias("sum"))
               .withColumn("base", F.sum("sum").over(Window.partitionBy("s").orderBy("group")) - F.col("sum")))
-    in_group = Window.partitionBy("s", "group").orderBy("doc_id", "key").rowsBetween(Window.unboundedPreceding, 0)
+    in_group = Window.partitionBy("s", "group").orderBy("doc_id", "key", "copy").rowsBetween(Window.unboundedPreceding, 0)
     placed = (grouped.withColumn("upto", F.sum("size").over(in_group)).join(starts, ["s", "group"])
               .withColumn("first", F.col("base") + F.col("upto") - F.col("size")))
-    pieces = placed.select("doc_id", "key", "s", "size", "first", F.explode(F.sequence(
+    pieces = placed.select(*ROW, "s", "size", "first", F.explode(F.sequence(
         F.floor(F.col("first") / block_words), F.floor((F.col("first") + F.col("size") - 1) / block_words))).alias("block"))
 
     of_shards, shards = _slots(plan, block_words, shard_blocks, seed)
@@ -118,7 +139,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     begin = F.greatest(F.col("first"), F.col("block") * block_words)
     end = F.least(F.col("first") + F.col("size"), F.col("block") * block_words + F.col("words"))
     taken = (pieces.join(slots, ["s", "block"]).where(end > begin)
-             .select("doc_id", "key", "turn", (begin - F.col("first")).alias("start"), (end - begin).alias("words"),
+             .select(*ROW, "turn", (begin - F.col("first")).alias("start"), (end - begin).alias("words"),
                      "shard", "slot"))
     return sized.drop("s"), taken
 
@@ -141,27 +162,35 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix as documents: one row for each document and pass that the mix takes words from.
 
     ``text`` holds the words taken in that pass, in their order, and ``n_chars`` its length;
-    other columns stay.  ``settings`` are those of :func:`mix_sources`, whose rules for nulls,
-    repeated rows and empty tables hold here.
+    other columns stay.  Rows lie in the order of the mix: each output shard in one partition,
+    by the slot of the row's first block, so that sources alternate as drawn.  ``settings`` are
+    those of :func:`mix_sources`, whose rules for nulls, repeated rows and empty tables hold here.
+    Rows alike in doc_id, text and source take their other columns from one of them.
     """
     @F.pandas_udf("string")
     def cut(text: pd.Series, parts: pd.Series) -> pd.Series:
         return pd.Series([cut_words(t, p) for t, p in zip(text, parts)], dtype=object)
 
     _, taken = mix_sources(docs, **settings)
-    parts = (taken.groupBy("doc_id", "key", "turn")
-             .agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("parts")))
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("of"),
-                      text_key("text").alias("its"), F.col("source").alias("from")).dropDuplicates(["of", "its", "from"])
-    joined = (row.join(parts, (F.col("of").eqNullSafe(F.col("doc_id"))) & (F.col("its") == F.col("key")))
-              .withColumn("cut", cut(F.col("row.text"), "parts")))
+    parts = taken.groupBy(*ROW, "turn").agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("parts"),
+                                            F.min(F.struct("shard", "slot")).alias("place"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id",
+                       text_key("text").alias("key"), "source").dropDuplicates(["doc_id", "key", "source"])
+    joined = (rows.join(parts, _same(rows, parts, ["doc_id", "key", "source"]))
+              .select("row", "place.*", cut(F.col("row.text"), "parts").alias("cut")))
     new = {"text": F.col("cut"), "n_chars": F.length("cut").cast("long")}
-    return joined.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    return (joined.select("shard", "slot", F.struct(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns]).alias("mixed"))
+            .repartition("shard").sortWithinPartitions("shard", "slot").select("mixed.*"))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix takes, repeats counted."""
+    """How many words of each document the mix takes, repeats counted, and where they go.
+
+    ``blocks`` lists the pieces taken: output shard, slot there, first word and number of words.
+    """
     sized, taken = mix_sources(documents(spark, folder))
-    per_doc = taken.groupBy(F.col("doc_id").alias("of"), F.col("key").alias("its")).agg(F.sum("words").alias("taken"))
-    return (sized.join(per_doc, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("key") == F.col("its")), "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+    per_doc = taken.groupBy(*ROW).agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("shard", "slot", "start", "words"))).alias("blocks"))
+    return (sized.join(per_doc, _same(sized, per_doc, ROW), "left")
+            .select(sized["doc_id"], "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+                    F.coalesce("blocks", F.array()).alias("blocks")))
