@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import ahocorasick
 import numpy as np
@@ -34,6 +35,10 @@ def _fold_table() -> dict[int, str]:
 
 
 FOLD = _fold_table()
+#: A run of letters in scripts that put no space between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]+")
+#: Longest term, in characters, that is looked for inside such a run.
+UNSPACED_TERM = 4
 
 
 def folded(text: str) -> str:
@@ -41,6 +46,17 @@ def folded(text: str) -> str:
     return text.lower().translate(FOLD)
 
 
+def _joined(before: str, after: str) -> bool:
+    """Whether two neighbouring characters belong to one word, which no term may cut."""
+    return before.isalnum() and after.isalnum() and not UNSPACED.match(before) and not UNSPACED.match(after)
+
+
+def _length(text: str) -> float:
+    """Words of a text; in scripts without spaces two characters count as one."""
+    unspaced = 0 if text.isascii() else sum(map(len, UNSPACED.findall(text)))
+    return len(text.split()) + unspaced / 2
+
+
 class Lexicon:
     """Terms with weights, and exception phrases inside which no term counts."""
 
@@ -53,7 +69,7 @@ class Lexicon:
         return self.__dict__ | {"_automaton": None}
 
     def hits(self, text: str) -> list[tuple[int, int, float]]:
-        """(start, end, weight) of the terms that stand in ``text.lower()`` as whole words."""
+        """(start, end, weight) of the terms that stand in ``text.lower()`` as whole words, or anywhere in scripts without spaces."""
         if self._automaton is None:
             self._automaton = ahocorasick.Automaton()
             for term, weight in self.weights.items():
@@ -66,7 +82,7 @@ class Lexicon:
         lower, found, spared = text.lower(), [], []
         for last, (size, weight) in self._automaton.iter(lower.translate(FOLD)):
             start, end = last + 1 - size, last + 1
-            if (start and lower[start - 1].isalnum()) or (end < len(lower) and lower[end].isalnum()):
+            if (start and _joined(lower[start - 1], lower[start])) or (end < len(lower) and _joined(lower[last], lower[end])):
                 continue
             (spared if weight is None else found).append((start, end, weight))
         return [h for h in found if not any(a <= h[0] and h[1] <= b for a, b, _ in spared)]
@@ -74,7 +90,7 @@ class Lexicon:
     def features(self, text: str | None) -> tuple[float, float]:
         """Whether any term occurs, and the summed weights over the root of the number of words."""
         total = sum(w for _, _, w in self.hits(text)) if text else 0.0
-        return float(total > 0), total / max(1, len(text.split())) ** 0.5 if text else 0.0
+        return float(total > 0), total / max(1, _length(text)) ** 0.5 if text else 0.0
 
     def chance(self, found: float, density: float) -> float:
         base, any_, slope = self.curve
@@ -96,7 +112,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_docs: int = 30_000,
     """Learn terms, exception phrases and the score's curve from documents (doc_id, text) and labels (doc_id, toxic 0 or 1).
 
     About ``sample_docs`` labels, chosen by a hash of doc_id, are used at any corpus size, which
-    bounds what every task holds of them; equal texts count once.  A term's weight is the log of how much more often toxic documents hold it;
+    bounds what every task holds of them; equal texts count once,
+    as toxic if any of them is.  A term's weight is the log of how much more often toxic documents hold it;
     terms need ``least_weight`` and ``least_docs`` toxic documents, however many others there are, so that
     those of a rare language count too.  ``least_evidence`` is the likelihood ratio statistic that a
     term needs against chance; words that toxic documents hold as often by luck exceed 10.83 once in 1,000.
@@ -107,11 +124,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_docs: int = 30_000,
     ticket = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000))
     drawn = labelled.where(ticket < int(1_000_000 * min(1.0, sample_docs / max(labelled.count(), 1))))
     chosen = checkpointed(docs.where(F.col("text").isNotNull()).join(F.broadcast(drawn), "doc_id")
-                          .select("text", "toxic", text_key("text").alias("key")).dropDuplicates(["key"]))
+                          .groupBy(text_key("text").alias("key")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")))
 
     @F.pandas_udf("array<string>")
     def terms(text: pd.Series) -> pd.Series:
-        return pd.Series([sorted({folded(w) for w in map(_bare, t.lower().split()) if 3 <= len(w) <= 40}) for t in text])
+        return pd.Series([sorted({folded(w) for w in _terms(t.lower())}) for t in text])
 
     totals = chosen.groupBy("toxic").count().collect()
     toxic, clean = (sum(r["count"] for r in totals if r["toxic"] == y) for y in (1, 0))
@@ -147,6 +164,14 @@ def _bare(word: str) -> str:
     return word.strip(".,;:!?\"'()[]{}")
 
 
+def _terms(lower: str) -> Iterator[str]:
+    """The words of a lower-case text, and all short pieces of its runs without spaces."""
+    yield from filter(None, map(_bare, lower.split()))
+    for run in () if lower.isascii() else UNSPACED.findall(lower):
+        for size in range(1, UNSPACED_TERM + 1):
+            yield from (run[i:i + size] for i in range(len(run) - size + 1))
+
+
 def _phrases(lower: str, lexicon: Lexicon) -> set[str]:
     """Each found term with the word before it and with the word after it."""
     out = set()
