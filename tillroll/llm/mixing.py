@@ -9,7 +9,7 @@ from operator import and_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.draws import counts_for_row, permuted
@@ -85,9 +85,10 @@ def _numbered(rows: DataFrame) -> DataFrame:
             .select(*rows.columns, "copy"))
 
 
-def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    """Whether two rows agree in these columns, nulls included."""
-    return reduce(and_, [left[c].eqNullSafe(right[c]) for c in columns])
+def _matched(left: DataFrame, right: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
+    """Join rows that agree in these columns, nulls included; the sides are named ``l`` and ``r``."""
+    same = reduce(and_, [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in columns])
+    return left.alias("l").join(right.alias("r"), same, how)
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
@@ -176,7 +177,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
                                             F.min(F.struct("shard", "slot")).alias("place"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id",
                        text_key("text").alias("key"), "source").dropDuplicates(["doc_id", "key", "source"])
-    joined = (rows.join(parts, _same(rows, parts, ["doc_id", "key", "source"]))
+    joined = (_matched(rows, parts, ["doc_id", "key", "source"])
               .select("row", "place.*", cut(F.col("row.text"), "parts").alias("cut")))
     new = {"text": F.col("cut"), "n_chars": F.length("cut").cast("long")}
     return (joined.select("shard", "slot", F.struct(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns]).alias("mixed"))
@@ -191,6 +192,6 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     sized, taken = mix_sources(documents(spark, folder))
     per_doc = taken.groupBy(*ROW).agg(
         F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("shard", "slot", "start", "words"))).alias("blocks"))
-    return (sized.join(per_doc, _same(sized, per_doc, ROW), "left")
-            .select(sized["doc_id"], "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+    return (_matched(sized, per_doc, ROW, "left")
+            .select("l.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
                     F.coalesce("blocks", F.array()).alias("blocks")))
