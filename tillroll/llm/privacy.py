@@ -19,7 +19,12 @@ IDENTIFIERS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    "secret": r"(?<![A-Za-z0-9_+/])[A-Za-z0-9_+/]{20,}+(?!@)",
 }
+#: Kinds in the order in which they are replaced: a secret can hold the digits of a card.
+_REPLACED = ["email", "secret", "ip", "card", "phone"]
+#: Where letters and digits meet.  Random strings change between them often, words and names with a number don't.
+_CHANGE, SECRET_RUN = "(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])", 8
 #: A character that each kind must contain, looked for first.
 _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 #: A run of letters, with their marks, and what bounds it.
@@ -27,6 +32,8 @@ TERM = r"\p{L}[\p{L}\p{M}]*+"
 _BEFORE, _AFTER = r"(?iu)(?<![\p{L}\p{M}])", r"(?![\p{L}\p{M}])"
 #: Samples of a text's three-word runs, and runs in each; texts that share a whole sample are near copies.
 SAMPLES, RUNS = 8, 6
+#: Parts in which the documents of one term are joined, so that a common term is spread over tasks.
+PARTS = 32
 #: Slots of the filter that singles out words which may be candidate terms.
 SLOTS = 1 << 18
 
@@ -38,6 +45,8 @@ def _holds(kind: str, match: Column) -> Column:
         return F.forall(F.split(match, r"\."), lambda p: F.regexp_replace(p, "^0+", "").rlike("^([0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
     if kind == "card":
         return F.length(digits).between(12, 19) & F.call_function("luhn_check", digits)
+    if kind == "secret":
+        return F.regexp_count(match, F.lit(_CHANGE)) * SECRET_RUN >= F.length(match)
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
@@ -75,7 +84,7 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
 
 
 def _outside(text: Column) -> Column:
-    """``text`` with spaces in place of e-mail addresses, the only identifiers with letters."""
+    """``text`` with spaces in place of e-mail addresses, the only identifiers that hold names."""
     found, gaps = _found(text, "email")
     blank = lambda gap, match: F.concat(gap, F.coalesce(F.repeat(F.lit(" "), F.length(match)), F.lit("")))
     return F.when(text.contains("@"), F.array_join(F.zip_with(gaps, found, blank), "")).otherwise(text)
@@ -89,14 +98,17 @@ def _terms() -> Column:
 def _origins(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """key and origin for each text whose hash is in ``keys``; near copies have one origin.
 
-    The smallest hashes of a text's three-word runs, by several hash functions, are its
-    samples: texts that differ in few words share one, others next to never do.
+    The hashes of a text's three-word runs are sorted in a ring.  A sample is the first few from
+    a fixed point of the ring on: texts that differ in few words share one, others next to never do.
     """
     texts = docs.select(text_key("text").alias("key"), "text").join(keys.select("key").distinct(), "key", "left_semi")
     words = texts.select("key", F.split(F.lower("text"), r"[\x20\x09-\x0D]+").alias("words"))
-    runs = words.select("key", F.array_distinct(F.transform("words", lambda w, i: F.xxhash64(
-        w, F.get("words", i + 1), F.get("words", i + 2)))).alias("runs"))
-    sample = lambda n: F.xxhash64(F.lit(n), F.slice(F.sort_array(F.transform("runs", lambda h: F.xxhash64(h, F.lit(n)))), 1, RUNS))
+    runs = words.select("key", F.array_sort(F.array_distinct(F.transform("words", lambda w, i: F.xxhash64(
+        w, F.get("words", i + 1), F.get("words", i + 2))))).alias("runs"))
+    runs = runs.select("key", "runs", F.concat("runs", F.slice("runs", 1, RUNS)).alias("ring"))
+    points = [n * (2**64 // SAMPLES) - 2**63 for n in range(SAMPLES)]
+    before = lambda point: F.size(F.filter("runs", lambda h: h < F.lit(point)))
+    sample = lambda n: F.xxhash64(F.lit(n), F.slice("ring", before(points[n]) + 1, F.lit(RUNS)))
     samples = checkpointed(runs.select("key", F.explode(F.array(*[sample(n) for n in range(SAMPLES)])).alias("sample")).distinct())
     links = samples.join(samples.groupBy("sample").agg(F.min("key").alias("low")), "sample")
     roots = connected_components(links.select(F.col("key").alias("a"), F.col("low").alias("b")))
@@ -105,7 +117,7 @@ def _origins(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _with_terms(docs: DataFrame, terms: DataFrame) -> DataFrame | None:
-    """doc_id, key, text and term for each of ``terms`` (term) that a document holds; None without terms.
+    """key and term for each of ``terms`` (term) that a document holds; None without terms.
 
     A filter of fixed size, held by every task, drops nearly all other words; the few it lets pass
     must be joined away.
@@ -118,21 +130,33 @@ def _with_terms(docs: DataFrame, terms: DataFrame) -> DataFrame | None:
     for row in used:
         slots[row.slot] = 1
     maybe = lambda word: F.substring(F.lit(slots), (slot(word) + 1).cast("int"), F.lit(1)) == F.lit(bytearray(b"\1"))
-    return docs.select("doc_id", text_key("text").alias("key"), "text", F.explode(F.filter(_terms(), maybe)).alias("term"))
+    return docs.select(text_key("text").alias("key"), F.explode(F.filter(_terms(), maybe)).alias("term"))
 
 
-def revealing_terms(docs: DataFrame, identifiers: DataFrame, least_share: float = 0.5, least_bits: float = 3.0,
-                    least_docs: int = 3) -> DataFrame | None:
-    """Where terms occur that give an identifier away: doc_id, key, term, nth, gap, size; None if there are none.
+def _with_docs(held: DataFrame, terms: DataFrame) -> DataFrame:
+    """``held`` (key, term) joined with ``terms`` (term), a common term in parts."""
+    parts = terms.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return held.withColumn("part", F.pmod("key", F.lit(PARTS)).cast("int")).join(parts, ["term", "part"]).drop("part")
 
-    A term and an identifier count as together wherever one document holds both, however far apart.
-    They must be together in ``least_docs`` documents, near copies counted once.  The term reveals the
-    identifier if that share of all documents with the term have both, and if seeing the term makes the
-    identifier 2 ** ``least_bits`` times likelier than it is in the corpus.
+
+def _names(docs: DataFrame, least_share: float) -> DataFrame:
+    """Terms that stand beside an e-mail address made of them: term, together (texts with both).
+
+    Left out are those that too many other texts with an address hold to pass ``least_share``.
     """
+    texts = docs.where(F.col("text").contains("@")).select(text_key("text").alias("key"), "text").dropDuplicates(["key"])
+    local = F.transform(_found(F.col("text"), "email")[0], lambda m: F.substring_index(F.lower(m), "@", 1))
+    own = F.regexp_extract_all(F.array_join(local, " "), F.lit(TERM), F.lit(0))
+    terms = texts.select(own.alias("own"), F.explode(_terms()).alias("term"))
+    return (terms.groupBy("term").agg(F.count_if(F.array_contains("own", F.col("term"))).alias("together"), F.count("*").alias("seen"))
+            .where((F.col("together") > 0) & (F.col("together") >= least_share * (F.col("seen") + 1))).select("term", "together"))
+
+
+def _company(docs: DataFrame, identifiers: DataFrame, total: int, least_share: float, least_bits: float,
+             least_docs: int) -> tuple[DataFrame, DataFrame] | None:
+    """Identifiers common enough to be judged by, with the texts that hold them, and the terms these texts have often enough."""
     # Rarer identifiers lack support, and commoner ones can't become so much likelier.
     known = identifiers.select("doc_id", "key", "kind", "value").distinct().groupBy("kind", "value").agg(F.count("*").alias("known"))
-    total = docs.count()
     known = known.where(F.col("known").between(least_docs, total / 2**least_bits))
     holders = checkpointed(identifiers.select("key", "kind", "value").distinct().join(known, ["kind", "value"]))
     if holders.isEmpty():
@@ -144,26 +168,49 @@ def revealing_terms(docs: DataFrame, identifiers: DataFrame, least_share: float
     # A term in more documents than its identifiers' spread allows can't reveal one: this spares pairing common words.
     words = (docs.select(text_key("text").alias("key"), "text")
              .join(holders.groupBy("key").agg(F.max("most").alias("most")), "key").select("key", "most", F.explode(_terms()).alias("term")))
-    company = checkpointed(words.join(origins, "key").groupBy("term").agg(F.count_distinct("origin").alias("seen"), F.max("most").alias("most"))
-                           .where((F.col("seen") >= least_docs) & (F.col("seen") * least_share <= F.col("most"))))
-    held = _with_terms(docs, company)
+    terms = (words.join(origins, "key").groupBy("term").agg(F.count_distinct("origin").alias("seen"), F.max("most").alias("most"))
+             .where((F.col("seen") >= least_docs) & (F.col("seen") * least_share <= F.col("most"))))
+    return holders, checkpointed(terms.select("term", "most"))
+
+
+def revealing_terms(docs: DataFrame, identifiers: DataFrame, least_share: float = 0.5, least_bits: float = 3.0,
+                    least_docs: int = 3) -> DataFrame | None:
+    """Where terms occur that give an identifier away: doc_id, key, term, nth, gap, size; None if there are none.
+
+    A term and an identifier count as together wherever one document holds both, however far apart.
+    The term reveals the identifier if ``least_share`` of all documents with the term have both, and if
+    seeing the term makes the identifier 2 ** ``least_bits`` times likelier than it is in the corpus.
+    They must be together in ``least_docs`` documents, near copies counted once.  A name needs only one:
+    a term that is part of the e-mail address beside it.  One document without the address is then added
+    to those with the term, so that a name seen twice, once without its address, stays.
+    """
+    total = docs.count()
+    names = checkpointed(_names(docs, least_share).where(F.log2(F.lit(total) * least_share / F.col("together")) >= least_bits))
+    company = _company(docs, identifiers, total, least_share, least_bits, least_docs)
+    candidates = names.select("term") if company is None else checkpointed(names.select("term").union(company[1].select("term")).distinct())
+    held = _with_terms(docs, candidates)
     if held is None:
         return None
-    held = checkpointed(held.select("key", "term").distinct().join(company.select("term"), "term"))
-    held = held.join(_origins(docs, held), "key")
-    docs_with = held.groupBy("term").agg(F.count_distinct("origin").alias("docs"))
-    pairs = (held.join(docs_with, "term").join(holders, "key").where(F.col("docs") * least_share <= F.col("most"))
-             .groupBy("term", "docs", "kind", "value", "known").agg(F.count_distinct("origin").alias("together")))
-    share = F.col("together") / F.col("docs")
-    revealing = checkpointed(pairs.where((F.col("together") >= least_docs) & (share >= least_share)
-                                         & (F.log2(share * total / F.col("known")) >= least_bits)).select("term").distinct())
-    held = _with_terms(docs, revealing)
-    if held is None:
+    held = checkpointed(_with_docs(held.distinct(), candidates))
+    counted = held.groupBy("term").agg(F.count("*").alias("docs")).join(names, "term")
+    revealing = counted.where(F.col("together") >= least_share * (F.col("docs") + 1)).select("term")
+    if company is not None:
+        holders, terms = company
+        common = _with_docs(held, terms)
+        common = common.join(_origins(docs, common), "key")
+        docs_with = common.groupBy("term").agg(F.count_distinct("origin").alias("docs"))
+        pairs = (_with_docs(common, docs_with).drop("most").join(holders, "key").where(F.col("docs") * least_share <= F.col("most"))
+                 .groupBy("term", "docs", "kind", "value", "known").agg(F.count_distinct("origin").alias("together")))
+        share = F.col("together") / F.col("docs")
+        revealing = revealing.union(pairs.where((F.col("together") >= least_docs) & (share >= least_share)
+                                                & (F.log2(share * total / F.col("known")) >= least_bits)).select("term"))
+    places = checkpointed(_with_docs(held, revealing.distinct()))
+    if places.isEmpty():
         return None
     pattern = F.concat(F.lit(_BEFORE), F.col("term"), F.lit(_AFTER))
-    places = held.select("doc_id", "key", "term", F.transform(F.split(_outside(F.col("text")), pattern, -1), F.length).alias("gaps")).distinct()
-    return (places.join(revealing, "term", "left_semi")
-            .select("doc_id", "key", "term", F.posexplode(F.slice("gaps", F.lit(1), F.size("gaps") - 1)).alias("nth", "gap"))
+    texts = docs.select("doc_id", text_key("text").alias("key"), "text").join(places, "key")
+    gaps = texts.select("doc_id", "key", "term", F.transform(F.split(_outside(F.col("text")), pattern, -1), F.length).alias("gaps")).distinct()
+    return (gaps.select("doc_id", "key", "term", F.posexplode(F.slice("gaps", F.lit(1), F.size("gaps") - 1)).alias("nth", "gap"))
             .withColumn("size", F.length("term")))
 
 
@@ -194,7 +241,7 @@ def without_private_data(docs: DataFrame, **thresholds) -> DataFrame:
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("of"),
                        text_key("text").alias("key"), "text")
     rows = rows.join(terms, F.col("of").eqNullSafe(F.col("its_id")) & (F.col("key") == F.col("its_key")), "left")
-    for kind in IDENTIFIERS:
+    for kind in _REPLACED:
         found, gaps = _found(F.col("text"), kind)
         rows = rows.withColumn("found", found)
         mark = lambda m: F.when(m.isNotNull() & _holds(kind, m), f"[{kind.upper()}]").otherwise(m)
@@ -208,17 +255,21 @@ def without_private_data(docs: DataFrame, **thresholds) -> DataFrame:
 
 
 def find_private_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and places of personal data in every document."""
+    """Counts and places of personal data in every document; ``base_sha256`` is over those of the first four kinds."""
     docs = documents(spark, folder).select("doc_id", "text")
+    base_kinds = ["email", "ip", "card", "phone"]
+    count = lambda kind: F.coalesce(f"n_{kind}", F.lit(0)).cast("long")
     ranks = {kind: i for i, kind in enumerate([*IDENTIFIERS, "term"])}
     rank = F.create_map(*[F.lit(x) for pair in ranks.items() for x in pair])[F.col("kind")]
     span = F.struct("start", rank.alias("rank"), "size", "kind")
     joined = lambda spans: F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), (s["start"] + s["size"]).cast("string"))), ",")
     per_doc = private_spans(docs).groupBy(F.col("doc_id").alias("of"), F.col("key").alias("its")).agg(
-        *[F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in IDENTIFIERS], F.collect_list(span).alias("all"))
+        *[F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in ranks], F.collect_list(span).alias("all"))
     rows = docs.select("doc_id", text_key("text").alias("key")).join(
         per_doc, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("key") == F.col("its")), "left")
-    base = F.coalesce(joined(F.filter("all", lambda s: s["kind"] != "term")), F.lit(""))
-    return rows.select("doc_id", *[F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}") for kind in IDENTIFIERS],
-                       F.sha2(base, 256).alias("base_sha256"), F.coalesce(joined(F.col("all")), F.lit("")).alias("spans"))
+    base = F.coalesce(joined(F.filter("all", lambda s: s["rank"] < len(base_kinds))), F.lit(""))
+    return rows.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in base_kinds],
+                       F.sha2(base, 256).alias("base_sha256"), F.coalesce(joined(F.col("all")), F.lit("")).alias("spans"),
+                       count("secret").alias("n_secret"), count("term").alias("n_term"),
+                       F.coalesce(F.size("all"), F.lit(0)).cast("long").alias("n_spans"))
