@@ -30,6 +30,8 @@ _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 #: A run of letters, with their marks, and what bounds it.
 TERM = r"\p{L}[\p{L}\p{M}]*+"
 _BEFORE, _AFTER = r"(?iu)(?<![\p{L}\p{M}])", r"(?![\p{L}\p{M}])"
+#: Ids of cloud access keys, which can hold few digits.
+ACCESS_KEY = "^A[KS]IA[A-Z0-9]{16}$"
 #: Samples of a text's three-word runs, and runs in each; texts that share a whole sample are near copies.
 SAMPLES, RUNS = 8, 6
 #: Parts in which the documents of one term are joined, so that a common term is spread over tasks.
@@ -46,7 +48,7 @@ def _holds(kind: str, match: Column) -> Column:
     if kind == "card":
         return F.length(digits).between(12, 19) & F.call_function("luhn_check", digits)
     if kind == "secret":
-        return F.regexp_count(match, F.lit(_CHANGE)) * SECRET_RUN >= F.length(match)
+        return match.rlike(ACCESS_KEY) | (F.regexp_count(match, F.lit(_CHANGE)) * SECRET_RUN >= F.length(match))
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
@@ -130,7 +132,8 @@ def _with_terms(docs: DataFrame, terms: DataFrame) -> DataFrame | None:
     for row in used:
         slots[row.slot] = 1
     maybe = lambda word: F.substring(F.lit(slots), (slot(word) + 1).cast("int"), F.lit(1)) == F.lit(bytearray(b"\1"))
-    return docs.select(text_key("text").alias("key"), F.explode(F.filter(_terms(), maybe)).alias("term"))
+    rows = docs.select(text_key("text").alias("key"), F.filter(_terms(), maybe).alias("terms"))  # hashed before it is multiplied
+    return rows.select("key", F.explode("terms").alias("term"))
 
 
 def _with_docs(held: DataFrame, terms: DataFrame) -> DataFrame:
@@ -144,11 +147,11 @@ def _names(docs: DataFrame, least_share: float) -> DataFrame:
 
     Left out are those that too many other texts with an address hold to pass ``least_share``.
     """
-    texts = docs.where(F.col("text").contains("@")).select(text_key("text").alias("key"), "text").dropDuplicates(["key"])
     local = F.transform(_found(F.col("text"), "email")[0], lambda m: F.substring_index(F.lower(m), "@", 1))
     own = F.regexp_extract_all(F.array_join(local, " "), F.lit(TERM), F.lit(0))
-    terms = texts.select(own.alias("own"), F.explode(_terms()).alias("term"))
-    return (terms.groupBy("term").agg(F.count_if(F.array_contains("own", F.col("term"))).alias("together"), F.count("*").alias("seen"))
+    rows = docs.where(F.col("text").contains("@")).select(text_key("text").alias("key"), own.alias("own"), _terms().alias("terms"))
+    terms = rows.select("key", "own", F.explode("terms").alias("term")).select("key", "term", F.array_contains("own", F.col("term")).alias("both"))
+    return (terms.distinct().groupBy("term").agg(F.count_if("both").alias("together"), F.count("*").alias("seen"))
             .where((F.col("together") > 0) & (F.col("together") >= least_share * (F.col("seen") + 1))).select("term", "together"))
 
 
@@ -186,7 +189,8 @@ def revealing_terms(docs: DataFrame, identifiers: DataFrame, least_share: float
     """
     total = docs.count()
     names = checkpointed(_names(docs, least_share).where(F.log2(F.lit(total) * least_share / F.col("together")) >= least_bits))
-    company = _company(docs, identifiers, total, least_share, least_bits, least_docs)
+    people = identifiers.where("kind != 'secret'")  # no word can give a random string away
+    company = _company(docs, people, total, least_share, least_bits, least_docs)
     candidates = names.select("term") if company is None else checkpointed(names.select("term").union(company[1].select("term")).distinct())
     held = _with_terms(docs, candidates)
     if held is None:
