@@ -5,6 +5,8 @@ Everything here is DataFrame expressions; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ ACCESS_KEY = "^A[KS]IA[A-Z0-9]{16}$"
 SAMPLES, RUNS = 8, 6
 #: Parts in which the documents of one term are joined, so that a common term is spread over tasks.
 PARTS = 32
-#: Slots of the filter that singles out words which may be candidate terms.
+#: Slots of the filters that single out candidate terms and the texts that hold them.
 SLOTS = 1 << 18
 
 
@@ -118,22 +120,19 @@ def _origins(docs: DataFrame, keys: DataFrame) -> DataFrame:
                         .select("key", F.coalesce("root", "key").alias("origin")))
 
 
-def _with_terms(docs: DataFrame, terms: DataFrame) -> DataFrame | None:
-    """key and term for each of ``terms`` (term) that a document holds; None without terms.
+def _filter(values: DataFrame) -> Callable[[Column], Column] | None:
+    """A test that holds for all ``values`` (one column) and for few others; None if there are none.
 
-    A filter of fixed size, held by every task, drops nearly all other words; the few it lets pass
-    must be joined away.
+    Every task gets its slots, of fixed size.  It spares shuffling most other rows; a join must follow.
     """
-    slot = lambda word: F.pmod(F.xxhash64(word), F.lit(SLOTS))
-    used = terms.select(slot(F.col("term")).alias("slot")).distinct().collect()  # at most SLOTS numbers
+    slot = lambda value: F.pmod(F.xxhash64(value), F.lit(SLOTS))
+    used = values.select(slot(F.col(values.columns[0])).alias("slot")).distinct().collect()  # at most SLOTS numbers
     if not used:
         return None
     slots = bytearray(SLOTS)
     for row in used:
         slots[row.slot] = 1
-    maybe = lambda word: F.substring(F.lit(slots), (slot(word) + 1).cast("int"), F.lit(1)) == F.lit(bytearray(b"\1"))
-    rows = docs.select(text_key("text").alias("key"), F.filter(_terms(), maybe).alias("terms"))  # hashed before it is multiplied
-    return rows.select("key", F.explode("terms").alias("term"))
+    return lambda value: F.substring(F.lit(slots), (slot(value) + 1).cast("int"), F.lit(1)) == F.lit(bytearray(b"\1"))
 
 
 def _with_docs(held: DataFrame, terms: DataFrame) -> DataFrame:
@@ -192,10 +191,11 @@ def revealing_terms(docs: DataFrame, identifiers: DataFrame, least_share: float
     people = identifiers.where("kind != 'secret'")  # no word can give a random string away
     company = _company(docs, people, total, least_share, least_bits, least_docs)
     candidates = names.select("term") if company is None else checkpointed(names.select("term").union(company[1].select("term")).distinct())
-    held = _with_terms(docs, candidates)
-    if held is None:
+    candidate = _filter(candidates)
+    if candidate is None:
         return None
-    held = checkpointed(_with_docs(held.distinct(), candidates))
+    rows = docs.select(text_key("text").alias("key"), F.filter(_terms(), candidate).alias("terms"))  # hashed before it is multiplied
+    held = checkpointed(_with_docs(rows.select("key", F.explode("terms").alias("term")).distinct(), candidates))
     counted = held.groupBy("term").agg(F.count("*").alias("docs")).join(names, "term")
     revealing = counted.where(F.col("together") >= least_share * (F.col("docs") + 1)).select("term")
     if company is not None:
@@ -209,10 +209,11 @@ def revealing_terms(docs: DataFrame, identifiers: DataFrame, least_share: float
         revealing = revealing.union(pairs.where((F.col("together") >= least_docs) & (share >= least_share)
                                                 & (F.log2(share * total / F.col("known")) >= least_bits)).select("term"))
     places = checkpointed(_with_docs(held, revealing.distinct()))
-    if places.isEmpty():
+    concerned = _filter(places.select("key"))
+    if concerned is None:
         return None
     pattern = F.concat(F.lit(_BEFORE), F.col("term"), F.lit(_AFTER))
-    texts = docs.select("doc_id", text_key("text").alias("key"), "text").join(places, "key")
+    texts = docs.select("doc_id", text_key("text").alias("key"), "text").where(concerned(F.col("key"))).join(places, "key")
     gaps = texts.select("doc_id", "key", "term", F.transform(F.split(_outside(F.col("text")), pattern, -1), F.length).alias("gaps")).distinct()
     return (gaps.select("doc_id", "key", "term", F.posexplode(F.slice("gaps", F.lit(1), F.size("gaps") - 1)).alias("nth", "gap"))
             .withColumn("size", F.length("term")))
