@@ -66,3 +66,13 @@ def test_a_gap_of_exactly_the_limit_stays_in_the_session(spark, tmp_path):
     spark.createDataFrame([(7, "k1"), (7, "k2")], "user_id long, cookie_id string").write.parquet(f"{tmp_path}/web_users.parquet")
     got = sorted((r[3:]) for r in spark_rows(web_daily.user_sessions(spark, str(tmp_path))))
     assert_same_rows(got, [(2, 2, 2, 1), (1, 1, 1, 0)])
+
+
+def test_a_busy_users_events_are_not_put_in_order_by_one_task(spark, tmp_path):
+    spark.range(5000).selectExpr(  # one user who is active for 83 hours without a break
+        "string(id div 10) visit_id", "'k' cookie_id", "1L page_id", "if(id % 10 = 9, 3, 1) event_type", "int(id % 10) sequence_number",
+        "cast(timestamp'2020-01-01' + make_dt_interval(0, 0, id) as timestamp_ntz) event_time").write.parquet(f"{tmp_path}/page_events.parquet")
+    spark.createDataFrame([(7, "k")], "user_id long, cookie_id string").write.parquet(f"{tmp_path}/web_users.parquet")
+    sessions = web_daily.user_sessions(spark, str(tmp_path))
+    assert_same_rows([r[3:] for r in spark_rows(sessions)], [(5000, 1, 500, 500)])
+    assert "Sessions" not in sessions._jdf.queryExecution().executedPlan().toString()  # session windows sort all events of a user

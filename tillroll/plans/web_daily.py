@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.asof import asof_join
 from tillroll.operators.funnel import AD_CLICK, CART_ADD, PURCHASE, VIEW
-from tillroll.session import output_dir
+from tillroll.plans.web import distinct_events
+from tillroll.session import checkpointed, output_dir
 from tillroll.sources.increments import add_load, read_parts, update_parts
 from tillroll.sources.tables import read_table
 from tillroll.sources.writers import read_written, write_table
@@ -103,16 +104,23 @@ def user_sessions(spark: SparkSession, sf_dir: str, idle: str = "30 minutes") ->
     """Browsing sessions of each registered user over all their cookies, rebuilt from event times.
 
     A session ends when more than ``idle`` passes without an event, whatever visits were recorded.
+    Events of a user within one slot of that length always share a session.  So only slots are put
+    in order, of which a user has no more than time holds, however many events they have.
     """
-    events = (read_table(spark, sf_dir, "page_events").where("event_time is not null").dropDuplicates()
-              .join(_owners(spark, sf_dir), "cookie_id"))
-    # A window ends its own length after the last event, exclusively: a gap of exactly ``idle`` needs a little more.
-    session = F.session_window("event_time", f"{idle} 1 microsecond")
-    return events.groupBy("user_id", session.alias("session")).agg(
-        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("events"),
-        F.size(F.collect_set("cookie_id")).cast("bigint").alias("cookies"),
-        F.size(F.collect_set("visit_id")).cast("bigint").alias("visits"),
-        F.count_if(F.col("event_type") == PURCHASE).alias("purchases")).drop("session")
+    slot = F.window("event_time", idle)["start"]
+    events = distinct_events(read_table(spark, sf_dir, "page_events").where("event_time is not null"))
+    parts = events.groupBy("visit_id", "cookie_id", slot.alias("slot")).agg(
+        F.min("event_time").alias("start"), F.max("event_time").alias("end"), F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_type") == PURCHASE).alias("purchases"))
+    parts = checkpointed(parts.join(_owners(spark, sf_dir), "cookie_id"))
+    slots = parts.groupBy("user_id", "slot").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    by_time = Window.partitionBy("user_id").orderBy("slot")
+    goes_on = F.col("start") <= F.lag("end").over(by_time) + F.expr(f"interval {idle}")
+    slots = slots.withColumn("opened", F.when(goes_on, None).otherwise(F.col("start"))).select(
+        "user_id", "slot", F.last("opened", ignorenulls=True).over(by_time).alias("session_start"))
+    return parts.join(slots, ["user_id", "slot"]).groupBy("user_id", "session_start").agg(
+        F.max("end").alias("session_end"), F.sum("events").alias("events"), F.count_distinct("cookie_id").alias("cookies"),
+        F.count_distinct("visit_id").alias("visits"), F.sum("purchases").alias("purchases"))
 
 
 USER_SESSIONS_SQL = """
