@@ -20,16 +20,17 @@ def product_funnel(events: DataFrame, products: DataFrame, session: str = "visit
 
     ``events`` should already be free of exact repeats; ``products`` lists the
     product pages (one row per ``item``) and every product gets a row, zeros
-    included.  Events are first reduced to (session, item) grain with partial
-    aggregation, so a very long session shrinks to one row per page before
-    any shuffle; the session's purchase flag is then a window over that small
-    grain, and one more aggregate gives the per-page totals.
+    included.  Only cart adds and purchases need their session: they are reduced
+    to (session, item) grain, all other events to one row per page, with partial
+    aggregation before any shuffle.  The session's purchase flag is then a window
+    over that small grain, and one more aggregate gives the per-page totals.
     """
-    per = events.groupBy(session, item).agg(
+    in_cart = F.col("event_type").isin(CART_ADD, PURCHASE)
+    per = events.groupBy(in_cart.alias("__in_cart"), F.when(in_cart, F.col(session)).alias("__session"), item).agg(
         F.count_if(F.col("event_type") == VIEW).alias("views"),
         F.count_if(F.col("event_type") == CART_ADD).alias("adds"),
         F.count_if(F.col("event_type") == PURCHASE).alias("buys"))
-    bought = F.max(F.col("buys") > 0).over(Window.partitionBy(session))
+    bought = F.max(F.col("buys") > 0).over(Window.partitionBy("__in_cart", "__session"))
     per = per.withColumn("bought", bought)
     totals = per.groupBy(item).agg(
         F.sum("views").alias("views"),
