@@ -17,7 +17,7 @@ from tillroll.sources.writers import read_written, write_table
 def day_figures(events: DataFrame) -> DataFrame:
     """Events, visits, page views, cart adds and purchases per day; copies of an event count once."""
     of = lambda kind: F.count_if(F.col("event_type") == kind)
-    return events.dropDuplicates().groupBy("event_date").agg(
+    return distinct_events(events).groupBy("event_date").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("visit_id").alias("visits"),
         of(VIEW).alias("page_views"), of(CART_ADD).alias("cart_adds"), of(PURCHASE).alias("purchases"))
 
