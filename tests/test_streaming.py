@@ -1,6 +1,7 @@
 """Streaming jobs: the final state after all rows equals the batch answer,
 and a restart from the checkpoint neither loses nor double counts rows."""
 
+import glob
 import os
 import tempfile
 
@@ -75,6 +76,8 @@ def test_visit_summary_stream_matches_batch(spark, sf_dir):
     got = spark_rows(jobs.visit_summary_stream(spark, source, pages, users, out))
     expected = web.visit_summary_of(read_table(spark, sf_dir, "page_events").dropDuplicates(), pages, users)
     assert_same_rows(got, spark_rows(expected), "visits")
+    states = [os.path.basename(s) for s in glob.glob(os.path.join(out, "_checkpoint*", "state", "*"))]
+    assert states == ["0"]  # one state by visit, none by event
 
 
 def test_registered_streams_match_reference_sql(spark, sf_dir, duck):

@@ -86,15 +86,19 @@ def visit_summary_stream(spark: SparkSession, source: str, pages: DataFrame, use
                          out: str) -> DataFrame:
     """Visit summaries kept current as page events stream in.
 
-    Deduplication and the per-visit aggregate run as stateful streaming
-    operators; each batch's updated visits get their user from the static
-    user table before being upserted.
+    The state is one row per visit with its distinct events, so a resent copy changes nothing
+    and an event costs no state row of its own.  Each batch's updated visits are summed up from
+    that set and get their user from the static user table before being upserted.
     """
     _use_rocksdb(spark)
-    events = stream_table(spark, source, "page_events").dropDuplicates()
-    per_visit = visit_aggregate(events, pages)
-    run_to_end(per_visit, f"{out}/table", f"{out}/_checkpoint", finish=lambda b: attach_users(b, users))
-    return read_current(spark, f"{out}/table", ["visit_id"], VISIT_COLUMNS)
+    events = stream_table(spark, source, "page_events")
+    event = F.struct(*[c for c in events.columns if c != "visit_id"])
+    visits = events.groupBy("visit_id").agg(F.collect_set(event).alias("events"))
+
+    def summaries(changed: DataFrame) -> DataFrame:
+        return attach_users(visit_aggregate(changed.select("visit_id", F.inline("events")), pages), users)
+    run_to_end(visits, f"{out}/visits", f"{out}/_checkpoint_visits", finish=summaries)
+    return read_current(spark, f"{out}/visits", ["visit_id"], VISIT_COLUMNS)
 
 
 def web_visit_summary_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
