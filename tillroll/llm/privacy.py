@@ -38,8 +38,10 @@ ACCESS_KEY = "^A[KS]IA[A-Z0-9]{16}$"
 SAMPLES, RUNS = 8, 6
 #: Parts in which the documents of one term are joined, so that a common term is spread over tasks.
 PARTS = 32
-#: Slots of the filters that single out candidate terms and the texts that hold them.
-SLOTS = 1 << 18
+#: Slots of the filters that single out candidate terms and the texts that hold them, and those kept in one byte.
+SLOTS, EACH = 7 << 15, 7
+#: About as many texts show early which terms are too common to reveal anyone.
+GLANCE = 10_000
 
 
 def _holds(kind: str, match: Column) -> Column:
@@ -99,25 +101,33 @@ def _terms() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(_outside(F.col("text"))), F.lit(TERM), F.lit(0)))
 
 
-def _origins(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """key and origin for each text whose hash is in ``keys``; near copies have one origin.
+def _copies(docs: DataFrame) -> DataFrame:
+    """key and origin for each text that has near copies among ``docs``; they share one origin.
 
     The hashes of a text's three-word runs are sorted in a ring.  A sample is the first few from
     a fixed point of the ring on: texts that differ in few words share one, others next to never do.
+    Texts themselves are not shuffled, only their samples.
     """
-    texts = docs.select(text_key("text").alias("key"), "text").join(keys.select("key").distinct(), "key", "left_semi")
-    words = texts.select("key", F.split(F.lower("text"), r"[\x20\x09-\x0D]+").alias("words"))
-    runs = words.select("key", F.array_sort(F.array_distinct(F.transform("words", lambda w, i: F.xxhash64(
+    words = docs.select(text_key("text").alias("key"), F.split(F.lower(F.coalesce("text", F.lit(""))), r"[\x20\x09-\x0D]+").alias("words"))
+    runs = words.select("key", F.sort_array(F.array_distinct(F.transform("words", lambda w, i: F.xxhash64(
         w, F.get("words", i + 1), F.get("words", i + 2))))).alias("runs"))
-    runs = runs.select("key", "runs", F.concat("runs", F.slice("runs", 1, RUNS)).alias("ring"))
     points = [n * (2**64 // SAMPLES) - 2**63 for n in range(SAMPLES)]
-    before = lambda point: F.size(F.filter("runs", lambda h: h < F.lit(point)))
-    sample = lambda n: F.xxhash64(F.lit(n), F.slice("ring", before(points[n]) + 1, F.lit(RUNS)))
+    runs = runs.select("key", F.concat("runs", F.slice("runs", 1, RUNS)).alias("ring"),
+                       F.sort_array(F.concat("runs", F.array(*map(F.lit, points)))).alias("marked"))
+    before = lambda n: (F.array_position("marked", F.lit(points[n])) - 1 - n).cast("int")
+    sample = lambda n: F.xxhash64(F.lit(n), F.slice("ring", before(n) + 1, F.lit(RUNS)))
     samples = checkpointed(runs.select("key", F.explode(F.array(*[sample(n) for n in range(SAMPLES)])).alias("sample")).distinct())
-    links = samples.join(samples.groupBy("sample").agg(F.min("key").alias("low")), "sample")
-    roots = connected_components(links.select(F.col("key").alias("a"), F.col("low").alias("b")))
-    return checkpointed(samples.select("key").distinct().join(roots, F.col("key") == F.col("node"), "left")
-                        .select("key", F.coalesce("root", "key").alias("origin")))
+    shared = samples.groupBy("sample").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    links = samples.join(shared, "sample").select(F.col("key").alias("a"), F.col("low").alias("b"))
+    return checkpointed(connected_components(links).select(F.col("node").alias("key"), F.col("root").alias("origin")))
+
+
+def _spread() -> Column:
+    """How many texts a group of rows has, near copies counted once; ``origin`` is null for texts without copies.
+
+    Each text may occur once in a group.  Texts without copies are summed up before they are shuffled.
+    """
+    return F.count_distinct("origin") + F.count_if(F.col("origin").isNull())
 
 
 def _filter(values: DataFrame) -> Callable[[Column], Column] | None:
@@ -125,14 +135,28 @@ def _filter(values: DataFrame) -> Callable[[Column], Column] | None:
 
     Every task gets its slots, of fixed size.  It spares shuffling most other rows; a join must follow.
     """
-    slot = lambda value: F.pmod(F.xxhash64(value), F.lit(SLOTS))
-    used = values.select(slot(F.col(values.columns[0])).alias("slot")).distinct().collect()  # at most SLOTS numbers
+    slot = lambda value: F.pmod(F.xxhash64(value), F.lit(SLOTS)).cast("int")
+    place = lambda value: F.floor(slot(value) / EACH).cast("int")
+    used = (values.select(slot(F.col(values.columns[0])).alias("slot"), place(F.col(values.columns[0])).alias("place"))
+            .groupBy("place").agg(F.bit_or(F.expr(f"shiftleft(1, slot % {EACH})")).alias("bits")).collect())  # at most SLOTS / EACH rows
     if not used:
         return None
-    slots = bytearray(SLOTS)
+    slots = bytearray(SLOTS // EACH)
     for row in used:
-        slots[row.slot] = 1
-    return lambda value: F.substring(F.lit(slots), (slot(value) + 1).cast("int"), F.lit(1)) == F.lit(bytearray(b"\1"))
+        slots[row.place] = row.bits
+    held = lambda value: F.ascii(F.substring(F.lit(slots), place(value) + 1, F.lit(1)).cast("string"))
+    return lambda value: F.getbit(held(value), slot(value) % EACH) == 1
+
+
+def _held(docs: DataFrame, wanted: Callable[[Column], Column] | None = None) -> DataFrame:
+    """key and terms of each different text, those that pass ``wanted``; joined by spaces, which takes far less room than a row for each."""
+    terms = F.filter(_terms(), wanted) if wanted else _terms()
+    return docs.select(text_key("text").alias("key"), F.array_join(terms, " ").alias("terms")).where("terms != ''").distinct()
+
+
+def _each(held: DataFrame, *others: str) -> DataFrame:
+    """A row for each term of a text."""
+    return held.select("key", *others, F.explode(F.split("terms", " ")).alias("term"))
 
 
 def _with_docs(held: DataFrame, terms: DataFrame) -> DataFrame:
@@ -155,24 +179,28 @@ def _names(docs: DataFrame, least_share: float) -> DataFrame:
 
 
 def _company(docs: DataFrame, identifiers: DataFrame, total: int, least_share: float, least_bits: float,
-             least_docs: int) -> tuple[DataFrame, DataFrame] | None:
-    """Identifiers common enough to be judged by, with the texts that hold them, and the terms these texts have often enough."""
+             least_docs: int) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+    """Identifiers common enough to be judged by, with the texts that hold them; the terms these texts have often enough; near copies."""
     # Rarer identifiers lack support, and commoner ones can't become so much likelier.
     known = identifiers.select("doc_id", "key", "kind", "value").distinct().groupBy("kind", "value").agg(F.count("*").alias("known"))
     known = known.where(F.col("known").between(least_docs, total / 2**least_bits))
     holders = checkpointed(identifiers.select("key", "kind", "value").distinct().join(known, ["kind", "value"]))
     if holders.isEmpty():
         return None
-    origins = _origins(docs, holders)
-    spread = holders.join(origins, "key").groupBy("kind", "value").agg(F.count_distinct("origin").alias("most")).where(
-        F.col("most") >= least_docs)
+    copies = _copies(docs)
+    spread = holders.join(copies, "key", "left").groupBy("kind", "value").agg(_spread().alias("most")).where(F.col("most") >= least_docs)
     holders = checkpointed(holders.join(spread, ["kind", "value"]))
+    holding = _filter(holders.select("key"))
+    if holding is None:
+        return None
     # A term in more documents than its identifiers' spread allows can't reveal one: this spares pairing common words.
-    words = (docs.select(text_key("text").alias("key"), "text")
-             .join(holders.groupBy("key").agg(F.max("most").alias("most")), "key").select("key", "most", F.explode(_terms()).alias("term")))
-    terms = (words.join(origins, "key").groupBy("term").agg(F.count_distinct("origin").alias("seen"), F.max("most").alias("most"))
-             .where((F.col("seen") >= least_docs) & (F.col("seen") * least_share <= F.col("most"))))
-    return holders, checkpointed(terms.select("term", "most"))
+    # Some other texts are looked at too: words that are common there need not be counted in all texts.
+    glance = F.pmod(text_key("text"), F.lit(max(1, total // GLANCE))) == 0
+    words = _held(docs.where(holding(text_key("text")) | glance)).join(holders.groupBy("key").agg(F.max("most").alias("most")), "key", "left")
+    terms = (_each(words.join(copies, "key", "left"), "most", "origin").groupBy("term")
+             .agg(_spread().alias("seen"), F.count("most").alias("near"), F.max("most").alias("most"))
+             .where((F.col("near") >= least_docs) & (F.col("seen") * least_share <= F.col("most"))))
+    return holders, checkpointed(terms.select("term", "most")), copies
 
 
 def revealing_terms(docs: DataFrame, identifiers: DataFrame, least_share: float = 0.5, least_bits: float = 3.0,
@@ -194,21 +222,26 @@ def revealing_terms(docs: DataFrame, identifiers: DataFrame, least_share: float
     candidate = _filter(candidates)
     if candidate is None:
         return None
-    rows = docs.select(text_key("text").alias("key"), F.filter(_terms(), candidate).alias("terms"))  # hashed before it is multiplied
-    held = checkpointed(_with_docs(rows.select("key", F.explode("terms").alias("term")).distinct(), candidates))
-    counted = held.groupBy("term").agg(F.count("*").alias("docs")).join(names, "term")
+    held = checkpointed(_held(docs, candidate))
+    counted = _each(held).groupBy("term").agg(F.count("*").alias("docs")).join(names, "term")
     revealing = counted.where(F.col("together") >= least_share * (F.col("docs") + 1)).select("term")
     if company is not None:
-        holders, terms = company
-        common = _with_docs(held, terms)
-        common = common.join(_origins(docs, common), "key")
-        docs_with = common.groupBy("term").agg(F.count_distinct("origin").alias("docs"))
-        pairs = (_with_docs(common, docs_with).drop("most").join(holders, "key").where(F.col("docs") * least_share <= F.col("most"))
-                 .groupBy("term", "docs", "kind", "value", "known").agg(F.count_distinct("origin").alias("together")))
-        share = F.col("together") / F.col("docs")
-        revealing = revealing.union(pairs.where((F.col("together") >= least_docs) & (share >= least_share)
-                                                & (F.log2(share * total / F.col("known")) >= least_bits)).select("term"))
-    places = checkpointed(_with_docs(held, revealing.distinct()))
+        holders, terms, copies = company
+        docs_with = _each(held.join(copies, "key", "left"), "origin").groupBy("term").agg(_spread().alias("docs"))
+        rare = checkpointed(docs_with.join(terms, "term").where(F.col("docs") * least_share <= F.col("most")).select("term", "docs"))
+        few = _filter(rare.select("term"))
+        if few is not None:
+            common = _with_docs(_each(held).where(few(F.col("term"))), rare)
+            pairs = (common.join(holders, "key").where(F.col("docs") * least_share <= F.col("most")).join(copies, "key", "left")
+                     .groupBy("term", "docs", "kind", "value", "known").agg(_spread().alias("together")))
+            share = F.col("together") / F.col("docs")
+            revealing = revealing.union(pairs.where((F.col("together") >= least_docs) & (share >= least_share)
+                                                    & (F.log2(share * total / F.col("known")) >= least_bits)).select("term"))
+    revealing = checkpointed(revealing.distinct())
+    telling = _filter(revealing)
+    if telling is None:
+        return None
+    places = checkpointed(_with_docs(_each(held).where(telling(F.col("term"))), revealing))
     concerned = _filter(places.select("key"))
     if concerned is None:
         return None
