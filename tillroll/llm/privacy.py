@@ -276,9 +276,8 @@ def without_private_data(docs: DataFrame, **thresholds) -> DataFrame:
     spans = private_spans(docs, **thresholds)
     terms = (spans.where("kind = 'term'").groupBy(F.col("doc_id").alias("its_id"), F.col("key").alias("its_key"))
              .agg(F.array_join(F.array_sort(F.collect_set("value")), "|").alias("terms")))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("of"),
-                       text_key("text").alias("key"), "text")
-    rows = rows.join(terms, F.col("of").eqNullSafe(F.col("its_id")) & (F.col("key") == F.col("its_key")), "left")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("of"), text_key("text").alias("key"))
+    rows = rows.join(terms, F.col("of").eqNullSafe(F.col("its_id")) & (F.col("key") == F.col("its_key")), "left").withColumn("text", F.col("row.text"))
     for kind in _REPLACED:
         found, gaps = _found(F.col("text"), kind)
         rows = rows.withColumn("found", found)
